@@ -68,6 +68,41 @@ def _with_previous_and_slot(
     )
 
 
+def with_previous_value(
+    df: DataFrame,
+    value: str,
+    key=NAME,
+    order: list[str] | None = None,
+    slot_minutes: int = DEFAULT_SLOT_MINUTES,
+) -> DataFrame:
+    """Add ``previous_<value>``: ``value`` of the row just before in each series.
+
+    Rows of one ``key`` are ordered by ``order`` (time first, then tie
+    breakers); the first row of a series gets NULL. Works like
+    :func:`with_previous_timestamp`, split across time slots.
+    """
+    keys = _keys(key)
+    order = order or [TS]
+    out = f"previous_{value}"
+    base = df.withColumn(_SLOT, slot_index(TS, slot_minutes))
+    in_slot = Window.partitionBy(*keys, _SLOT).orderBy(*order)
+    lagged = base.withColumn("_first", F.lag(TS).over(in_slot).isNull()).withColumn(
+        "_prev_in_slot", F.lag(value).over(in_slot)
+    )
+    last = F.max(F.struct(*[F.col(c) for c in order], F.col(value).alias("_v")))
+    carry = (
+        base.groupBy(*keys, _SLOT)
+        .agg(last.alias("_slot_last"))
+        .withColumn("_carry", F.lag("_slot_last").over(Window.partitionBy(*keys).orderBy(_SLOT)))
+        .select(*keys, _SLOT, F.col("_carry._v").alias("_carry"))
+    )
+    return (
+        lagged.join(carry, [*keys, _SLOT], "left")
+        .withColumn(out, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev_in_slot")))
+        .drop("_first", "_prev_in_slot", "_carry", _SLOT)
+    )
+
+
 def continuity(previous: Column, max_gap: timedelta = DEFAULT_MAX_GAP) -> Column:
     """Whether a reading continues its predecessor: NULL when there is none.
 
