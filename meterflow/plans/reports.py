@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterflow.operators import checks, continuity, households, profiles, quality, trends
+from meterflow.operators import checks, continuity, households, learning, profiles, quality, trends
 from meterflow.operators import contract
 from meterflow.sources import files
 
@@ -265,6 +265,22 @@ def hourly_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return households.hourly_load_profile(files.readings(spark, data_dir), files.appliances(spark, data_dir))
 
 
+# Learned models.
+
+def predict_appliance_kind(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.predict_appliance_kind(files.readings(spark, data_dir), files.appliances(spark, data_dir))
+
+
+def cluster_daily_load_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.cluster_daily_load_shapes(files.readings(spark, data_dir), files.appliances(spark, data_dir))
+
+
+def detect_reading_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.detect_reading_anomalies(
+        files.readings(spark, data_dir), files.ratings(spark, data_dir), files.schedules(spark, data_dir)
+    )
+
+
 # Delivered rows before ingest.
 
 def check_reading_contract(spark: SparkSession, data_dir: str) -> DataFrame:
