@@ -39,14 +39,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     checkpoint directory. Raises when neither is set: a machine-local
     temporary folder would not survive the loss of an executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    current = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or current
     if not root:
         raise RuntimeError(
             "set spark.checkpoint.dir to a folder shared by the cluster before running this job"
         )
-    spark.sparkContext.setCheckpointDir(root)
+    # The context's directory is a subfolder Spark made under the one it was
+    # given; setting it again would nest a new subfolder on every call.
+    if not current:
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
