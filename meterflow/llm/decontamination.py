@@ -111,12 +111,12 @@ def _document_hits(batches: Iterator[pa.RecordBatch], seen) -> Iterator[pa.Recor
 def best_overlap(equal: np.ndarray, min_equal: float = MIN_EQUAL) -> tuple[int, int]:
     """(start, end) of the longest stretch that begins and ends with equal words and has ``min_equal`` of them equal."""
     score = np.concatenate([[0.0], np.cumsum(equal - min_equal)]) + 1e-9 * np.arange(len(equal) + 1)
-    # A stretch i..j holds enough equal words if score[j] >= score[i]: pair the lowest scores
-    # so far with the highest still to come.
-    lowest = np.minimum.accumulate(score)
-    highest = np.maximum.accumulate(score[::-1])[::-1]
+    # A stretch from i to j holds enough equal words if score[j] >= score[i]: pair the lowest
+    # scores so far with the highest still to come. Only equal words may begin or end it.
+    lowest = np.minimum.accumulate(np.where(np.append(equal, False), score, np.inf))
+    highest = np.maximum.accumulate(np.where(np.append(False, equal), score, -np.inf)[::-1])[::-1]
     best, i, j = (0, 0), 0, 0
-    while j < len(score):
+    while j < len(score) and i < len(score):
         if highest[j] >= lowest[i]:
             if j - i > best[1] - best[0]:
                 best = (i, j)
@@ -124,8 +124,7 @@ def best_overlap(equal: np.ndarray, min_equal: float = MIN_EQUAL) -> tuple[int,
         else:
             i += 1
             j = max(i, j)
-    hits = np.flatnonzero(equal[best[0] : best[1]])
-    return (best[0] + int(hits[0]), best[0] + int(hits[-1]) + 1) if len(hits) else (0, 0)
+    return best
 
 
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

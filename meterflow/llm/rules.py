@@ -61,10 +61,17 @@ class Rule:
 
 
 def _cut_points(labelled: DataFrame, features: tuple[str, ...], bins: int) -> dict[str, list[float]]:
-    """Quantiles of each statistic within each class, merged: class borders lie between them."""
+    """Quantiles of each statistic within each class, and the middles between them.
+
+    Where classes lie apart, a middle leaves room on either side.
+    """
     at = [k / bins for k in range(bins + 1)]
     rows = labelled.groupBy("good").agg(*[F.percentile_approx(f, at, 10_000).alias(f) for f in features]).collect()
-    return {f: sorted({float(v) for r in rows for v in (r[f] or [])}) for f in features}
+    cuts = {}
+    for f in features:
+        values = sorted({float(v) for r in rows for v in (r[f] or [])})
+        cuts[f] = sorted({*values, *((a + b) / 2 for a, b in zip(values, values[1:]))})
+    return cuts
 
 
 def _gain(p: int, n: int, p0: int, n0: int) -> float:

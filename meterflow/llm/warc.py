@@ -211,6 +211,6 @@ def read_warc(spark: SparkSession, files: DataFrame, range_bytes: int = RANGE_BY
 
     entries = reached.withColumn("begin", F.col("offset") - F.col("offset") % range_bytes).join(ranges, ["file", "begin"])
     schema = pa.schema([(c.split()[0], {"bigint": pa.int64(), "binary": pa.binary()}.get(c.split()[1], pa.string())) for c in RECORD.split(", ")])
-    return entries.select("file", "offset", "end").repartition(n, "file", "offset").mapInArrow(
+    return entries.select("file", "offset", "end").repartition(max(1, n), "file", "offset").mapInArrow(
         lambda batches: _records(batches, schema), RECORD
     )
