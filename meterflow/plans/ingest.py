@@ -6,14 +6,18 @@ partitioned by run and written with partition overwrite, so redoing a run
 replaces what an interrupted attempt left instead of adding to it:
 
 - the ledger holds one row per accepted delivery with the id range it took;
-  a delivery in another run's ledger rows is never appended again;
+  a delivery that is done is never appended again, under whatever run key;
 - the quarantine holds the distinct rows of rejected deliveries, each with
   its violation, minus rows already quarantined by another run.
 
-New ids start above every id handed out by other runs (or above the greatest
-stored id when the ledger is empty), so a redone run gets the same ids. The
-append to bronze happens after the ledger is written and only when none of
-the run's ids are stored yet; when all are, the run is already complete.
+A run first writes its deliveries to the ledger as not done, with the range of
+ids they will take, above every id stored or handed out before. Then it appends
+the row with the greatest of these ids, alone and so in one step, and after it
+the others. From then on any other writer numbers its rows above the range. Only
+after the append are the deliveries marked as done. The next run that gets the
+deliveries of a broken-off run numbers them again, which gives the same ids, and
+appends what is not stored yet; if not even the first row was stored, they are
+simply new.
 """
 
 from __future__ import annotations
@@ -27,7 +31,7 @@ from meterflow.sources import tables
 
 LEDGER_TABLE = "bronze.ingest_ledger"
 QUARANTINE_TABLE = "bronze.quarantine"
-LEDGER_DDL = "batch_id BIGINT, first_id BIGINT, last_id BIGINT, rows BIGINT, run STRING"
+LEDGER_DDL = "batch_id BIGINT, first_id BIGINT, last_id BIGINT, rows BIGINT, start_id BIGINT, done BOOLEAN, run STRING"
 QUARANTINE_DDL = (
     "batch_id BIGINT, received_at TIMESTAMP_NTZ, appliance_name STRING, power_consumption_val INT, "
     "recorded_at_timestamp STRING, violation STRING, run STRING"
@@ -65,22 +69,66 @@ def _overwrite_run(df: DataFrame, table: str) -> None:
     tables.overwrite_partitions(df, table)
 
 
-def start_id(spark: SparkSession, readings_table: str, ledger: str, run: str) -> int:
-    """The id after which this run numbers its rows.
+LEDGER_COLUMNS = ["batch_id", "first_id", "last_id", "rows", "start_id", "done", "run"]
+ROW = [ID, NAME, WATTS, TS]
 
-    A run that already has ledger rows reuses the start it took then. Else
-    it starts above every id other runs handed out, or above the greatest
-    stored id when the ledger is empty.
-    """
-    entries = spark.table(ledger)
-    own = entries.where(F.col("run") == F.lit(run)).agg(F.min("first_id")).first()[0]
-    if own is not None:
-        return int(own) - 1
-    from_ledger = entries.where(F.col("run") != F.lit(run)).agg(F.max("last_id")).first()[0]
-    if from_ledger is not None:
-        return int(from_ledger)
-    stored = spark.table(readings_table).agg(F.max(ID)).first()[0]
-    return int(stored or 0)
+
+def start_id(spark: SparkSession, readings_table: str, ledger: str) -> int:
+    """The id after which new rows are numbered: the greatest one stored or handed out."""
+    handed_out = int(spark.table(ledger).agg(F.max("last_id")).first()[0] or 0)
+    # Only ids above the ledger's need looking at, which lets the scan skip older files.
+    stored = spark.table(readings_table).where(F.col(ID) > handed_out).agg(F.max(ID)).first()[0]
+    return max(handed_out, int(stored or 0))
+
+
+def _numbered(accepted: DataFrame, start: int) -> DataFrame:
+    return contract.assign_ids(contract.to_bronze_values(accepted), start).select(ID, "batch_id", NAME, WATTS, TS)
+
+
+def _append_missing(numbered: DataFrame, first: int, last: int, readings_table: str) -> None:
+    """Append the rows of an id range that are not stored yet, the one with the greatest id first."""
+    spark = numbered.sparkSession
+    spark.catalog.refreshTable(readings_table)
+    stored = spark.table(readings_table).where(F.col(ID).between(first, last)).select(ID).checkpoint()
+    missing = numbered.join(stored, ID, "left_anti")
+    if stored.isEmpty():
+        tables.append_readings(numbered.where(F.col(ID) == last).coalesce(1), readings_table)
+        missing = numbered.where(F.col(ID) < last)
+    tables.append_readings(missing, readings_table)
+
+
+def _resume(accepted: DataFrame, entries: DataFrame, run: str, readings_table: str, ledger: str) -> list[DataFrame]:
+    """Finish what earlier attempts left undone; returns the rows of those and of this run's own finished ones."""
+    finished = entries.where("done").select("batch_id")
+    open_ = entries.where("not done").join(finished, "batch_id", "left_anti")
+    wanted = open_.union(entries.where(F.col("done") & (F.col("run") == run)))
+    attempts = (
+        wanted.join(accepted.select("batch_id").distinct(), "batch_id", "left_semi")
+        .select("run", "start_id", "done").distinct().collect()
+    )
+    found = []
+    for attempt in attempts:
+        own = entries.where((F.col("run") == attempt["run"]) & (F.col("start_id") == attempt["start_id"]))
+        size = own.agg(F.sum("rows"), F.max("last_id")).first()
+        numbered = _numbered(accepted.join(own.select("batch_id"), "batch_id", "left_semi"), attempt["start_id"])
+        whole = numbered.count() == size[0]
+        if attempt["done"]:
+            found += [numbered] if whole else []
+            continue
+        spark = entries.sparkSession
+        last = spark.table(readings_table).where(F.col(ID) == size[1]).select(*ROW)
+        if last.join(numbered.select(*ROW), ROW, "left_semi").isEmpty() and (whole or last.isEmpty()):
+            continue  # nothing of it was stored: its deliveries are new
+        if not whole:
+            raise RuntimeError(f"run {attempt['run']!r} broke off; ingest all of its deliveries together to finish it")
+        _append_missing(numbered, attempt["start_id"] + 1, size[1], readings_table)
+        same_run = entries.where(F.col("run") == attempt["run"])
+        _overwrite_run(
+            same_run.withColumn("done", F.col("done") | (F.col("start_id") == attempt["start_id"])).select(*LEDGER_COLUMNS),
+            ledger,
+        )
+        found.append(numbered)
+    return found
 
 
 def quarantine_new_rows(rejected: DataFrame, quarantine: str, run: str) -> DataFrame:
@@ -101,7 +149,8 @@ def ingest_run(
     """Ingest one run of deliveries; safe to redo with the same ``run`` key.
 
     Returns the run's rows with their ids and batch ids, pinned in the
-    session's checkpoint folder (empty when nothing was accepted).
+    session's checkpoint folder (empty when nothing was accepted). A run key
+    used again adds its new deliveries to those it had.
     """
     from meterflow.session import checkpoint_root
 
@@ -113,24 +162,26 @@ def ingest_run(
     held = quarantine_new_rows(rejected.select(*QUARANTINE_COLUMNS), quarantine, run).checkpoint(eager=True)
     _overwrite_run(held.withColumn("run", F.lit(run)), quarantine)
 
-    done = spark.table(ledger).where(F.col("run") != F.lit(run)).select("batch_id")
-    fresh = contract.to_bronze_values(accepted.join(done, "batch_id", "left_anti"))
-    first = start_id(spark, readings_table, ledger, run)
-    numbered = contract.assign_ids(fresh, first).select(ID, "batch_id", NAME, WATTS, TS)
-    entries = numbered.groupBy("batch_id").agg(
+    accepted = accepted.checkpoint(eager=True)
+    resumed = _resume(accepted, spark.table(ledger).select(*LEDGER_COLUMNS).checkpoint(), run, readings_table, ledger)
+
+    spark.catalog.refreshTable(ledger)
+    entries = spark.table(ledger).select(*LEDGER_COLUMNS).checkpoint()
+    fresh = accepted.join(entries.where("done").select("batch_id"), "batch_id", "left_anti")
+    start = start_id(spark, readings_table, ledger)
+    numbered = _numbered(fresh, start)
+    planned = numbered.groupBy("batch_id").agg(
         F.min(ID).alias("first_id"), F.max(ID).alias("last_id"), F.count(F.lit(1)).alias("rows")
-    )
-    _overwrite_run(entries.withColumn("run", F.lit(run)), ledger)
-
-    n = numbered.count()
-    if n:
-        stored = spark.table(readings_table).where(F.col(ID).between(first + 1, first + n)).count()
-        if stored == 0:
-            tables.append_readings(numbered, readings_table)
-        elif stored != n:
-            raise RuntimeError(
-                f"run {run!r}: {stored} of its {n} ids are already stored; the table needs repair"
-            )
+    ).withColumns({"start_id": F.lit(start).cast("bigint"), "run": F.lit(run)}).checkpoint()
+    last = planned.agg(F.max("last_id")).first()[0]
+    if last is not None:
+        before = entries.where(F.col("done") & (F.col("run") == run))
+        for done in (False, True):
+            _overwrite_run(before.unionByName(planned.withColumn("done", F.lit(done))).select(*LEDGER_COLUMNS), ledger)
+            if not done:
+                _append_missing(numbered, start + 1, last, readings_table)
+    for rows in resumed:
+        numbered = numbered.unionByName(rows)
     return numbered
 
 
