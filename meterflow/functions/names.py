@@ -13,7 +13,7 @@ def _col(c) -> Column:
 def excess_is_blank(name, limit: int = MAX_NAME_LENGTH) -> Column:
     """True when every character past ``limit`` is a blank (also when there is none)."""
     name = _col(name)
-    return (F.length(name) <= limit) | F.substring(name, limit + 1, 1 << 30).rlike("^ +$")
+    return (F.length(name) <= limit) | F.substring(name, limit + 1, 1 << 30).rlike(r"^ +\z")
 
 
 def cut_blank_excess(name, limit: int = MAX_NAME_LENGTH) -> Column:

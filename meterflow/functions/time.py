@@ -4,11 +4,14 @@ Everything here works on wall-clock values and never passes through the
 session time zone, so results are the same on every cluster.
 """
 
+from datetime import datetime, timedelta
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Shape of a valid reading time text: date, a space or 'T', time, optional fraction.
-TIME_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?$"
+TIME_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?\z"
 
 
 def _col(c) -> Column:
@@ -52,3 +55,27 @@ def parse_reading_time(text) -> Column:
     """
     text = _col(text)
     return F.when(text.rlike(TIME_TEXT_PATTERN), text.try_cast("timestamp_ntz"))
+
+
+def elapsed_seconds(later, earlier) -> Column:
+    """Whole seconds from one wall-clock time to a later one, whatever the session's time zone."""
+    gap = _col(later) - _col(earlier)
+    parts = [F.extract(F.lit(unit), gap) * size for unit, size in (("DAY", 86400), ("HOUR", 3600), ("MINUTE", 60))]
+    return (reduce(lambda a, b: a + b, parts) + F.floor(F.extract(F.lit("SECOND"), gap))).cast("bigint")
+
+
+def month_start(label: str, months_on: int = 0) -> datetime:
+    """When a month begins, or the one ``months_on`` after it."""
+    year, month = map(int, label.split("-"))
+    year, month = divmod(year * 12 + month - 1 + months_on, 12)
+    return datetime(year, month + 1, 1)
+
+
+def in_months(ts, labels: list[str], lead: timedelta = timedelta(0)) -> Column:
+    """Whether a time lies in one of the months, or up to ``lead`` before it.
+
+    The bounds are literals, so a scan skips files and row groups outside them.
+    """
+    ts = _col(ts)
+    spans = [(ts >= F.lit(month_start(m) - lead)) & (ts < F.lit(month_start(m, 1))) for m in sorted(set(labels))]
+    return reduce(lambda a, b: a | b, spans, F.lit(False))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from meterflow.functions.hours import allowed_minutes, within_hours
 from meterflow.functions.ratings import DEFAULT_TOLERANCE, band_high, band_low
 from meterflow.functions.time import reading_date, year_month
-from meterflow.operators.continuity import CREDIT_MINUTES, credited, flag_continuous
+from meterflow.operators.continuity import CREDIT_MINUTES, flag_continuous
 from meterflow.schema import ID, NAME, TS, WATTS
 
 
@@ -158,14 +158,27 @@ def off_hours_readings_by_month(readings: DataFrame, schedules: DataFrame) -> Da
     )
 
 
+def _counted(readings: DataFrame, *values: str) -> DataFrame:
+    """Flagged readings counted per appliance, hour and ``values``: ``n`` in all, ``continuous`` of them.
+
+    Ratings and schedules judge nothing finer, so joins see these counts and
+    an appliance with a large share of the readings brings few rows.
+    """
+    flagged = flag_continuous(readings)
+    hour = F.make_timestamp_ntz(F.year(TS), F.month(TS), F.dayofmonth(TS), F.hour(TS), F.lit(0), F.lit(0))
+    return flagged.groupBy(NAME, "year_month", hour.alias(TS), *values).agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("is_continuous"), 1)).alias("continuous")
+    )
+
+
 def monthly_usage_with_checks(readings: DataFrame, ratings: DataFrame, schedules: DataFrame) -> DataFrame:
     """Monthly continuous usage with counts of readings outside rating and hours."""
-    flagged = flag_continuous(readings)
-    judged = with_schedule(with_rating(flagged, ratings), schedules)
+    judged = with_schedule(with_rating(_counted(readings, WATTS), ratings), schedules)
+    n, continuous = F.col("n"), F.sum("continuous")
     return judged.groupBy(NAME, "year_month").agg(
-        F.sum(credited()).cast("bigint").alias("continuous_usage"),
-        F.count(F.when(~F.col("within_rating"), 1)).alias("out_of_rating"),
-        F.count(F.when(~F.col("within_hours"), 1)).alias("off_hours"),
+        F.when(continuous > 0, continuous * CREDIT_MINUTES).cast("bigint").alias("continuous_usage"),
+        F.sum(F.when(~F.col("within_rating"), n).otherwise(0)).cast("bigint").alias("out_of_rating"),
+        F.sum(F.when(~F.col("within_hours"), n).otherwise(0)).cast("bigint").alias("off_hours"),
     )
 
 
@@ -173,12 +186,11 @@ def usage_outside_hours_by_month(
     readings: DataFrame, schedules: DataFrame, credit_minutes: int = CREDIT_MINUTES
 ) -> DataFrame:
     """Monthly minutes of continuous use earned inside, outside and without operating hours."""
-    judged = with_schedule(flag_continuous(readings), schedules)
-    cont = F.col("is_continuous")
+    judged = with_schedule(_counted(readings), schedules)
     inside = F.col("within_hours")
 
     def minutes(cond):
-        return (F.count(F.when(cont & cond, 1)) * credit_minutes).cast("bigint")
+        return (F.sum(F.when(cond, F.col("continuous")).otherwise(0)) * credit_minutes).cast("bigint")
 
     return judged.groupBy(NAME, "year_month").agg(
         minutes(inside).alias("within_minutes"),
@@ -195,13 +207,13 @@ def schedule_utilisation_daily(
     ``within_minutes`` credits continuous readings inside the day's window;
     repeated rows count each time, so utilisation may exceed 1.
     """
-    judged = with_schedule(flag_continuous(readings), schedules).where(F.col("start_hour").isNotNull())
+    judged = with_schedule(_counted(readings), schedules).where(F.col("start_hour").isNotNull())
     return (
         judged.groupBy(NAME, reading_date(TS).alias("reading_date"))
         .agg(
             F.first("start_hour").alias("start_hour"),
             F.first("end_hour").alias("end_hour"),
-            (F.count(F.when(F.col("is_continuous") & F.col("within_hours"), 1)) * credit_minutes)
+            (F.sum(F.when(F.col("within_hours"), F.col("continuous")).otherwise(0)) * credit_minutes)
             .cast("bigint")
             .alias("within_minutes"),
         )

@@ -21,8 +21,9 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from meterflow.functions.time import reading_date, slot_index, year_month
+from meterflow.functions.time import elapsed_seconds, reading_date, slot_index, year_month
 from meterflow.schema import ID, NAME, TS
 
 # Longest gap after which a reading still continues the previous one.
@@ -33,6 +34,8 @@ CREDIT_MINUTES = 5
 DEFAULT_SLOT_MINUTES = 60
 
 _SLOT = "_slot"
+# Stands for a missing name while series are joined with their own slots; no text column can hold it.
+_NO_NAME = "\x00"
 
 
 def _keys(key) -> list[str]:
@@ -44,11 +47,20 @@ def _order(df: DataFrame) -> list[str]:
     return [TS, ID] if ID in df.columns else [TS]
 
 
+def _without_null_keys(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows without a name are a series too, but a plain join would lose them."""
+    return df.withColumns({k: F.coalesce(k, F.lit(_NO_NAME)) for k in keys if df.schema[k].dataType == StringType()})
+
+
+def _with_null_keys(df: DataFrame, keys: list[str]) -> DataFrame:
+    return df.withColumns({k: F.nullif(k, F.lit(_NO_NAME)) for k in keys if df.schema[k].dataType == StringType()})
+
+
 def _with_previous_and_slot(
     readings: DataFrame, key=NAME, slot_minutes: int = DEFAULT_SLOT_MINUTES
 ) -> DataFrame:
     keys = _keys(key)
-    base = readings.withColumn(_SLOT, slot_index(TS, slot_minutes))
+    base = _without_null_keys(readings, keys).withColumn(_SLOT, slot_index(TS, slot_minutes))
     in_slot = Window.partitionBy(*keys, _SLOT).orderBy(*_order(readings))
     lagged = base.withColumn("_prev_in_slot", F.lag(TS).over(in_slot))
     # One row per appliance and non-empty slot: its last reading time, and
@@ -61,10 +73,11 @@ def _with_previous_and_slot(
         )
         .drop("_slot_last")
     )
-    return (
+    return _with_null_keys(
         lagged.join(carry, [*keys, _SLOT], "left")
         .withColumn("previous_timestamp", F.coalesce("_prev_in_slot", "_carry"))
-        .drop("_prev_in_slot", "_carry")
+        .drop("_prev_in_slot", "_carry"),
+        keys,
     )
 
 
@@ -84,7 +97,7 @@ def with_previous_value(
     keys = _keys(key)
     order = order or [TS]
     out = f"previous_{value}"
-    base = df.withColumn(_SLOT, slot_index(TS, slot_minutes))
+    base = _without_null_keys(df, keys).withColumn(_SLOT, slot_index(TS, slot_minutes))
     in_slot = Window.partitionBy(*keys, _SLOT).orderBy(*order)
     lagged = base.withColumn("_first", F.lag(TS).over(in_slot).isNull()).withColumn(
         "_prev_in_slot", F.lag(value).over(in_slot)
@@ -96,10 +109,11 @@ def with_previous_value(
         .withColumn("_carry", F.lag("_slot_last").over(Window.partitionBy(*keys).orderBy(_SLOT)))
         .select(*keys, _SLOT, F.col("_carry._v").alias("_carry"))
     )
-    return (
+    return _with_null_keys(
         lagged.join(carry, [*keys, _SLOT], "left")
         .withColumn(out, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev_in_slot")))
-        .drop("_first", "_prev_in_slot", "_carry", _SLOT)
+        .drop("_first", "_prev_in_slot", "_carry", _SLOT),
+        keys,
     )
 
 
@@ -289,12 +303,7 @@ def off_periods(
             NAME,
             prev.alias("gap_start"),
             F.col(TS).alias("gap_end"),
-            F.floor(
-                (F.unix_micros(F.col(TS).cast("timestamp")) - F.unix_micros(prev.cast("timestamp")))
-                / F.lit(60_000_000)
-            )
-            .cast("bigint")
-            .alias("gap_minutes"),
+            F.floor(elapsed_seconds(TS, prev) / 60).cast("bigint").alias("gap_minutes"),
         )
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.names import cut_blank_excess, excess_is_blank
-from meterflow.functions.time import parse_reading_time
+from meterflow.functions.time import elapsed_seconds, parse_reading_time
 from meterflow.schema import ID, MAX_NAME_LENGTH, NAME, TS, WATTS
 
 BATCH = "batch_id"
@@ -138,8 +138,7 @@ def late_incoming_readings(incoming: DataFrame, lateness_seconds: int = 3600) ->
     """Valid rows with a sent time that arrived over ``lateness_seconds`` after it."""
     valid = incoming.where(violation().isNull() & F.col(TS).isNotNull())
     recorded = parse_reading_time(F.col(TS))
-    micros = F.unix_micros(F.col(RECEIVED).cast("timestamp")) - F.unix_micros(recorded.cast("timestamp"))
-    late = F.floor(micros / F.lit(1_000_000)).cast("bigint")
+    late = elapsed_seconds(RECEIVED, recorded)
     return (
         valid.select(BATCH, NAME, recorded.alias(TS), RECEIVED, late.alias("lateness_seconds"))
         .where(F.col("lateness_seconds") > lateness_seconds)

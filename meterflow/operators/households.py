@@ -35,6 +35,19 @@ def household_monthly_usage(readings: DataFrame, appliances: DataFrame) -> DataF
     )
 
 
+def usage_by_room_month(readings: DataFrame, appliances: DataFrame) -> DataFrame:
+    """Minutes of continuous use per household, room and month; appliances without a room form one group."""
+    rooms = appliances.where(F.col("household_id").isNotNull()).select(NAME, "household_id", "room")
+    return (
+        monthly_continuous_usage(readings).join(rooms, NAME)
+        .groupBy("household_id", "room", "year_month")
+        .agg(
+            F.countDistinct(NAME).alias("appliances"),
+            F.sum(F.coalesce("continuous_usage", F.lit(0))).cast("bigint").alias("usage_minutes"),
+        )
+    )
+
+
 def household_usage_shares(readings: DataFrame, appliances: DataFrame) -> DataFrame:
     """Each appliance's rank and share of its household's monthly minutes.
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.ratings import within_band
-from meterflow.functions.time import year_month
+from meterflow.functions.time import elapsed_seconds, year_month
 from meterflow.schema import ID, NAME, TS, WATTS
 
 # Relative standard error of the distinct-count sketch used for estimates.
@@ -56,12 +56,11 @@ def latest_reading_per_appliance(readings: DataFrame) -> DataFrame:
 def silent_appliances(readings: DataFrame, silence: timedelta = timedelta(hours=24)) -> DataFrame:
     """Appliances whose newest reading is over ``silence`` before the table's newest."""
     as_of = readings.select(F.max(TS)).scalar()
-    seconds = F.unix_micros(F.lit(as_of).cast("timestamp")) - F.unix_micros(F.col("last_reading").cast("timestamp"))
     return (
         readings.groupBy(NAME)
         .agg(F.max(TS).alias("last_reading"))
         .where((F.lit(as_of) - F.col("last_reading")) > F.lit(silence))
-        .withColumn("hours_silent", F.floor(seconds / F.lit(3_600_000_000)).cast("bigint"))
+        .withColumn("hours_silent", F.floor(elapsed_seconds(as_of, "last_reading") / 3600).cast("bigint"))
     )
 
 

@@ -5,8 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterflow.operators.continuity import daily_continuous_usage, monthly_continuous_usage
-from meterflow.schema import NAME
+from meterflow.functions.time import month_start
+from meterflow.operators.continuity import (
+    CREDIT_MINUTES,
+    DEFAULT_MAX_GAP,
+    daily_continuous_usage,
+    flag_continuous,
+    monthly_continuous_usage,
+)
+from meterflow.schema import NAME, TS, WATTS
 
 
 def _month_start(ym):
@@ -92,10 +99,10 @@ def forecast_monthly_usage(usage: DataFrame) -> DataFrame:
         F.coalesce("continuous_usage", F.lit(0)).cast("double").alias("_y"),
         (F.year(_month_start(F.col("year_month"))) * 12 + F.month(_month_start(F.col("year_month")))).alias("_m"),
     )
-    span = months.groupBy(NAME).agg(
-        F.min("_m").alias("_first"), F.max("_m").alias("_last"), F.count(F.lit(1)).alias("_seen")
-    )
-    # Fill missing months with 0 inside each appliance's own span (bounded by months in the span).
+    # All forecasts are for the month after the newest one in the table.
+    newest = months.agg(F.max("_m")).first()[0]
+    span = months.groupBy(NAME).agg(F.min("_m").alias("_first")).withColumn("_last", F.lit(newest).cast("int"))
+    # Fill missing months with 0 from each appliance's first month to the newest of all.
     filled = (
         span.select(NAME, F.explode(F.sequence("_first", "_last")).alias("_m"))
         .join(months.select(NAME, "_m", "_y"), [NAME, "_m"], "left")
@@ -124,17 +131,47 @@ def forecast_monthly_usage(usage: DataFrame) -> DataFrame:
     )
 
 
+def hourly_prices(tariffs: DataFrame) -> DataFrame:
+    """The lowest price of each month and hour of the day that a tariff covers."""
+    start, end = F.col("start_hour"), F.col("end_hour")
+    overnight = F.concat(F.sequence(start, F.lit(23)), F.sequence(F.lit(0), end))
+    hours = F.when(start <= end, F.sequence(start, F.greatest(start, end))).otherwise(overnight)
+    return (
+        tariffs.select(F.col("month").alias("year_month"), F.explode(hours).alias("_hour"), "price_per_kwh")
+        .groupBy("year_month", "_hour").agg(F.min("price_per_kwh").alias("price"))
+    )
+
+
+def estimated_cost_by_month(readings: DataFrame, tariffs: DataFrame) -> DataFrame:
+    """Estimated energy cost per appliance and month, and the watt-hours that no tariff prices.
+
+    Credited watts are summed per hour of the day before they meet the prices.
+    """
+    per_hour = flag_continuous(readings).groupBy(NAME, "year_month", F.hour(TS).alias("_hour")).agg(
+        F.sum(F.when(F.col("is_continuous"), F.col(WATTS).cast("bigint"))).alias("_watts")
+    )
+    wh = F.col("_watts") * CREDIT_MINUTES / 60
+    return per_hour.join(hourly_prices(tariffs), ["year_month", "_hour"], "left").groupBy(NAME, "year_month").agg(
+        F.sum(wh / 1000 * F.col("price")).alias("cost"),
+        F.coalesce(F.sum(F.when(F.col("price").isNull(), wh)), F.lit(0.0)).alias("unpriced_wh"),
+    )
+
+
 def monthly_usage_for(usage: DataFrame, name: str) -> DataFrame:
     """One appliance's monthly usage history, by exact name."""
     return usage.where(F.col(NAME) == F.lit(name))
 
 
-def monthly_usage_between(usage: DataFrame, first: str, last: str) -> DataFrame:
-    """Monthly usage for months ``first`` to ``last`` inclusive, compared as text.
+def monthly_usage_between(readings: DataFrame, first: str, last: str) -> DataFrame:
+    """Monthly usage for months ``first`` to ``last`` inclusive.
 
-    Apply to usage computed over all readings: a reading early in the first
-    month whose predecessor lies in the month before is still credited.
+    Only readings of those months are scanned, and those of the last six
+    minutes before them: a reading early in the first month whose predecessor
+    lies in the month before is still credited.
     """
+    month = F.col(TS)
+    wanted = (month >= F.lit(month_start(first) - DEFAULT_MAX_GAP)) & (month < F.lit(month_start(last, 1)))
+    usage = monthly_continuous_usage(readings.where(wanted))
     return usage.where(F.col("year_month").between(F.lit(first), F.lit(last)))
 
 

@@ -62,23 +62,15 @@ def usage_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     from pyspark.sql import functions as F
 
     r = files.readings(spark, data_dir)
-    flagged = continuity.flag_continuous(r)
-    per_month = flagged.groupBy("appliance_name", "year_month").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.count(F.when(~F.coalesce("is_continuous", F.lit(False)), 1)).alias("_runs"),
-        F.sum(continuity.credited()).cast("bigint").alias("_usage"),
+    runs = continuity.usage_runs(r).groupBy("appliance_name").agg(
+        F.sum("readings").alias("readings"), F.count(F.lit(1)).alias("runs")
     )
-    return (
-        per_month.groupBy("appliance_name")
-        .agg(
-            F.sum("_n").alias("readings"),
-            F.sum("_runs").alias("runs"),
-            F.sum(F.coalesce("_usage", F.lit(0))).cast("bigint").alias("usage_minutes"),
-        )
-        .withColumn(
-            "consistent",
-            F.col("usage_minutes") == (F.col("readings") - F.col("runs")) * continuity.CREDIT_MINUTES,
-        )
+    usage = continuity.monthly_continuous_usage(r).groupBy("appliance_name").agg(
+        F.sum(F.coalesce("continuous_usage", F.lit(0))).cast("bigint").alias("usage_minutes")
+    )
+    return runs.join(usage, "appliance_name").withColumn(
+        "consistent",
+        F.col("usage_minutes") == (F.col("readings") - F.col("runs")) * continuity.CREDIT_MINUTES,
     )
 
 
@@ -121,7 +113,7 @@ def usage_for_appliance(spark: SparkSession, data_dir: str, name: str = DASHBOAR
 def usage_for_months(
     spark: SparkSession, data_dir: str, first: str = REPORT_FIRST_MONTH, last: str = REPORT_LAST_MONTH
 ) -> DataFrame:
-    return trends.monthly_usage_between(_usage(spark, data_dir), first, last)
+    return trends.monthly_usage_between(files.readings(spark, data_dir), first, last)
 
 
 # Checks against ratings and schedules.
@@ -245,6 +237,16 @@ def approx_heavy_appliances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Households and kinds.
 
+def usage_by_room_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return households.usage_by_room_month(files.readings(spark, data_dir), files.appliances(spark, data_dir))
+
+
+def estimated_cost_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.estimated_cost_by_month(
+        files.readings(spark, data_dir), files.read_table(spark, data_dir, "tariffs")
+    )
+
+
 def household_monthly_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return households.household_monthly_usage(files.readings(spark, data_dir), files.appliances(spark, data_dir))
 

@@ -109,15 +109,14 @@ def replace_usage(usage: DataFrame, table: str = USAGE_TABLE, path: str | None =
 
 
 def _typed_usage(usage: DataFrame) -> DataFrame:
-    # Partition column last, as the table stores it. Silver holds one row per
-    # appliance and month, so a month has at most one row per appliance:
-    # grouping the write by month is cheap and leaves one file per partition
-    # instead of one per task and month.
+    # Partition column last, as the table stores it. Rows of a month are
+    # gathered into few files; adaptive execution splits a large month over
+    # several tasks.
     return usage.select(
         F.col(schema.NAME).cast("string"),
         F.col("continuous_usage").cast("bigint"),
         F.col("year_month").cast("string"),
-    ).repartition("year_month")
+    ).hint("rebalance", "year_month")
 
 
 def write_usage_months(usage: DataFrame, table: str = USAGE_TABLE) -> None:
