@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.llm.batches import slices
-from meterflow.llm.tokenizer import encoder
+from meterflow.llm.tokenizer import ENCODED_BYTES, encoder
 
 
 def line_sections(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -46,7 +46,7 @@ def count_section_tokens(
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer)
         sizes = encode.byte_lengths()
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", ENCODED_BYTES):
             ids, counts = encode.encode(batch["text"])
             ends = np.cumsum(counts)
             given = batch["sections"].to_pylist()

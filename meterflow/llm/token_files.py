@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from meterflow.llm.batches import slices
 from meterflow.llm.storage import new_file, open_file, open_store
-from meterflow.llm.tokenizer import encoder
+from meterflow.llm.tokenizer import ENCODED_BYTES, encoder
 
 MAGIC = b"TOKENS01"
 FOOTER = "<QQ8s"
@@ -40,7 +40,7 @@ LISTED = "file string, first_id {id}, n_documents bigint, n_tokens bigint"
 def _id_arrays(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, most: int | None = None):
     """(batch, serialized ids per text) with the end id appended."""
     encode = encoder(tokenizer).encode
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", ENCODED_BYTES):
         ids, counts = encode(batch["text"])
         ends = np.cumsum(counts)
         yield batch, [

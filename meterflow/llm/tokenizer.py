@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import re
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +22,12 @@ from meterflow.llm.batches import ranges
 TWO_BLANKS = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]{2}"
 BEFORE_BLANK = re.compile(r"(?<=\S)(?= )")
 # A piece that a line feed before and after it leaves unchanged.
-PLAIN = re.compile(r" ?[^\s]+")
+PLAIN = r"^ ?[^\s\x0b\x1c-\x1f\x{85}\p{Z}]+$"
 GROUP = 512
 CUT = "\x00"
-MOST_PIECES = 500_000
+MOST_PIECES = 350_000
+#: Bytes of text to encode at a time: a task holds some forty times as much in arrays.
+ENCODED_BYTES = 4 << 20
 
 
 class PieceEncoder:
@@ -68,23 +70,24 @@ class PieceEncoder:
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         return np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum())), lengths
 
-    def _encode_pieces(self, pieces: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
-        """The pieces in a new order, with their ids and id counts.
+    def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(order, ids, id counts) of pieces: ids and counts follow the order given.
 
-        Most are encoded many at a time, parted by line feeds. Such a line
-        feed is a token of its own and no other piece of the group has one.
+        Most pieces are encoded many at a time, parted by line feeds. Such a
+        line feed is a token of its own and no other piece of the group has one.
         """
-        plain = [p for p in pieces if PLAIN.fullmatch(p)] if self.cuttable else []
-        taken = set(plain) if len(plain) < len(pieces) else None
-        rest = pieces if not plain else [p for p in pieces if p not in taken] if taken else []
-        rest_ids, rest_lengths = self._encode(rest)
-        if not plain:
-            return rest, rest_ids, rest_lengths
+        plain = np.zeros(len(pieces), bool)
+        if self.cuttable:
+            plain = pc.match_substring_regex(pieces, PLAIN).to_numpy(zero_copy_only=False)
+        order = np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)])
+        ids, lengths = self._encode(pieces.filter(pa.array(~plain)).to_pylist())
+        if not plain.any():
+            return order, ids, lengths
         parting = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
-        ids, _ = self._encode(["\n".join([*plain[a : a + GROUP], ""]) for a in range(0, len(plain), GROUP)])
-        at = np.flatnonzero(ids == parting)
-        lengths = np.diff(at, prepend=-1) - 1
-        return plain + rest, np.concatenate([ids[ids != parting], rest_ids]), np.concatenate([lengths, rest_lengths])
+        texts = pieces.filter(pa.array(plain)).to_pylist()
+        found, _ = self._encode(["\n".join([*texts[a : a + GROUP], ""]) for a in range(0, len(texts), GROUP)])
+        between = np.diff(np.flatnonzero(found == parting), prepend=-1) - 1
+        return order, np.concatenate([found[found != parting], ids]), np.concatenate([between, lengths])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one text after the other, and how many each has; nulls count as empty."""
@@ -93,12 +96,14 @@ class PieceEncoder:
             return np.zeros(0, np.uint32), per_text
         coded = pieces.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        new, new_ids, new_lengths = self._encode_pieces([p for p in distinct if p not in self.known])
+        # Numbers of known pieces; the others come out as -1.
+        rank = np.fromiter(map(self.known.get, distinct, repeat(-1)), np.int64, len(distinct))
+        new = np.flatnonzero(rank < 0)
+        order, new_ids, new_lengths = self._encode_pieces(coded.dictionary.take(pa.array(new)))
+        rank[new[order]] = np.arange(len(self.known), len(self.known) + len(new))
         ids, lengths = np.concatenate([self.ids, new_ids]), np.concatenate([self.lengths, new_lengths])
-        numbers = dict(zip(new, range(len(self.known), len(lengths))))
-        rank = np.fromiter((self.known[p] if p in self.known else numbers[p] for p in distinct), np.int64, len(distinct))
         if len(lengths) <= MOST_PIECES:
-            self.known.update(numbers)
+            self.known.update((distinct[k], n) for k, n in zip(new.tolist(), rank[new].tolist()))
             self.ids, self.lengths = ids, lengths
 
         codes = rank[coded.indices.to_numpy(zero_copy_only=False)]
