@@ -195,19 +195,20 @@ def read_warc(spark: SparkSession, files: DataFrame, range_bytes: int = RANGE_BY
         "file", "begin", F.least(F.col("begin") + range_bytes, "n_bytes").alias("end")
     ).checkpoint()
     spread = ranges.repartition(max(1, ranges.count()), "file", "begin")
+    # Chains number as many as records, but Spark sizes them like the list of files: the hints keep it from broadcasting them.
     chains = spread.mapInArrow(_chains, "file string, offset bigint, next bigint").checkpoint()
 
     reached = ranges.where("begin = 0").select("file", F.lit(0).cast("long").alias("offset"))
     jumps, n = chains, reached.count()
     while True:
-        further = reached.join(jumps, ["file", "offset"]).select("file", F.col("next").alias("offset"))
-        reached = reached.union(further.join(chains.select("file", "offset"), ["file", "offset"])).distinct().checkpoint()
+        further = reached.join(jumps.hint("merge"), ["file", "offset"]).select("file", F.col("next").alias("offset"))
+        reached = reached.union(further.join(chains.select("file", "offset").hint("merge"), ["file", "offset"])).distinct().checkpoint()
         now = reached.count()
         if now == n:
             break
         n = now
         ahead = jumps.select("file", F.col("offset").alias("next"), F.col("next").alias("after"))
-        jumps = jumps.join(ahead, ["file", "next"]).select("file", "offset", F.col("after").alias("next")).checkpoint()
+        jumps = jumps.join(ahead.hint("merge"), ["file", "next"]).select("file", "offset", F.col("after").alias("next")).checkpoint()
 
     entries = reached.withColumn("begin", F.col("offset") - F.col("offset") % range_bytes).join(ranges, ["file", "begin"])
     schema = pa.schema([(c.split()[0], {"bigint": pa.int64(), "binary": pa.binary()}.get(c.split()[1], pa.string())) for c in RECORD.split(", ")])
