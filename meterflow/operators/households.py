@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.time import reading_date, slot_index, year_month
-from meterflow.operators.continuity import credited, flag_continuous, monthly_continuous_usage
+from meterflow.operators.continuity import CREDIT_MINUTES, credited, flag_continuous, monthly_continuous_usage
+from meterflow.operators.trends import hourly_prices
 from meterflow.schema import NAME, TS, WATTS
 
 
@@ -48,6 +49,31 @@ def usage_by_room_month(readings: DataFrame, appliances: DataFrame) -> DataFrame
     )
 
 
+def household_monthly_statement(readings: DataFrame, appliances: DataFrame, tariffs: DataFrame) -> DataFrame:
+    """Minutes, energy, cost and the appliance that used most, per household and month.
+
+    Months whose readings earn no credit have 0 minutes and energy and no top
+    appliance. ``cost`` covers the hours that have a price, NULL if none has.
+    """
+    watts = F.sum(F.when(F.col("is_continuous"), F.col(WATTS).cast("bigint")))
+    per_hour = flag_continuous(readings).groupBy(NAME, "year_month", F.hour(TS).alias("_hour")).agg(
+        F.count(F.when(F.col("is_continuous"), 1)).alias("_n"), watts.alias("_watts")
+    )
+    wh = CREDIT_MINUTES / 60
+    per_name = per_hour.join(hourly_prices(tariffs), ["year_month", "_hour"], "left").groupBy(NAME, "year_month").agg(
+        F.sum("_n").alias("_n"), F.sum("_watts").alias("_watts"),
+        F.sum(F.col("_watts") * wh / 1000 * F.col("price")).alias("_cost"),
+    )
+    # The most watts come first, then the first name.
+    most = F.min(F.when(F.col("_n") > 0, F.struct((-F.col("_watts")).alias("w"), F.col(NAME).alias("name"))))
+    return per_name.join(_households(appliances), NAME).groupBy("household_id", "year_month").agg(
+        (F.sum("_n") * CREDIT_MINUTES).alias("usage_minutes"),
+        F.coalesce(F.sum("_watts") * wh, F.lit(0.0)).alias("energy_wh"),
+        F.sum("_cost").alias("cost"),
+        most["name"].alias("top_appliance"),
+    )
+
+
 def household_usage_shares(readings: DataFrame, appliances: DataFrame) -> DataFrame:
     """Each appliance's rank and share of its household's monthly minutes.
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterflow.functions.hours import within_hours
 from meterflow.functions.time import month_start
+from meterflow.operators.checks import with_schedule
 from meterflow.operators.continuity import (
     CREDIT_MINUTES,
     DEFAULT_MAX_GAP,
@@ -157,6 +159,38 @@ def estimated_cost_by_month(readings: DataFrame, tariffs: DataFrame) -> DataFram
     )
 
 
+def cost_at_cheapest_hours(readings: DataFrame, schedules: DataFrame, tariffs: DataFrame) -> DataFrame:
+    """Monthly energy cost per appliance, and the cost had it run in the cheapest hours its schedule allows.
+
+    Readings in hours without a price are left out. An appliance without a
+    schedule may run at any hour; one whose allowed hours have no price keeps
+    the price it paid.
+    """
+    hour = F.make_timestamp_ntz(F.year(TS), F.month(TS), F.dayofmonth(TS), F.hour(TS), F.lit(0), F.lit(0))
+    per_hour = flag_continuous(readings).where("is_continuous").groupBy(NAME, "year_month", hour.alias(TS)).agg(
+        F.sum(F.col(WATTS).cast("bigint")).alias("_watts")
+    )
+    per_window = with_schedule(per_hour, schedules).groupBy(
+        NAME, "year_month", F.hour(TS).alias("_hour"), "start_hour", "end_hour"
+    ).agg(F.sum("_watts").alias("_watts"))
+    # At most 24 prices a month.
+    prices = hourly_prices(tariffs).groupBy("year_month").agg(
+        F.map_from_entries(F.collect_list(F.struct("_hour", "price"))).alias("_prices")
+    )
+    allowed = F.map_filter(
+        "_prices", lambda h, _: F.coalesce(within_hours(h, F.col("start_hour"), F.col("end_hour")), F.lit(True))
+    )
+    kwh = F.col("_watts") * CREDIT_MINUTES / 60 / 1000
+    return (
+        per_window.join(prices, "year_month")
+        .withColumn("_own", F.try_element_at("_prices", F.col("_hour")))
+        .where(F.col("_own").isNotNull())
+        .withColumn("_lowest", F.coalesce(F.array_min(F.map_values(allowed)), "_own"))
+        .groupBy(NAME, "year_month")
+        .agg(F.sum(kwh * F.col("_own")).alias("actual_cost"), F.sum(kwh * F.col("_lowest")).alias("lowest_cost"))
+    )
+
+
 def monthly_usage_for(usage: DataFrame, name: str) -> DataFrame:
     """One appliance's monthly usage history, by exact name."""
     return usage.where(F.col(NAME) == F.lit(name))

@@ -22,6 +22,8 @@ simply new.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +46,7 @@ HOURLY_DDL = (
     "appliance_name STRING, hour_start TIMESTAMP_NTZ, readings BIGINT, watts_sum BIGINT, "
     "max_watts SMALLINT, run STRING"
 )
+CONFLICTS_DDL = "appliance_name STRING, recorded_at_timestamp TIMESTAMP_NTZ, watts ARRAY<SMALLINT>, run STRING"
 QUARANTINE_COLUMNS = contract.INCOMING_COLUMNS + ["violation"]
 
 
@@ -201,6 +204,27 @@ def ingest_deliveries(
     return ingest_run(incoming, run, readings_table, ledger, quarantine).select(ID, NAME, WATTS, TS)
 
 
+def ingest_round(
+    rows: DataFrame, at: datetime, readings_table: str = tables.READINGS_TABLE, ledger: str = LEDGER_TABLE
+) -> DataFrame:
+    """Append one round of readings that carry only a name and watts, all taken at ``at``.
+
+    Each reading stands alone: invalid ones are left out and repeated ones
+    kept. Returns the appended rows. They are appended in one write, so a
+    failed round leaves nothing behind; a round given twice is stored twice.
+    """
+    spark = rows.sparkSession
+    tables.ensure_namespaces(spark)
+    _create(spark, ledger, LEDGER_DDL, None)
+    taken = F.lit(at.isoformat(" ")).cast("timestamp_ntz")
+    incoming = rows.select(
+        F.lit(0).cast("bigint").alias("batch_id"), taken.alias("received_at"), NAME, WATTS, F.lit(None).cast("string").alias(TS)
+    )
+    numbered = contract.assign_ids(contract.valid_readings(incoming), start_id(spark, readings_table, ledger)).select(*ROW)
+    tables.append_readings(numbered, readings_table)
+    return numbered
+
+
 def quarantined(spark: SparkSession, quarantine: str = QUARANTINE_TABLE) -> DataFrame:
     """Contents of the quarantine table."""
     return spark.table(quarantine).select(*QUARANTINE_COLUMNS)
@@ -292,6 +316,20 @@ def reading_alerts(rows: DataFrame, ratings: DataFrame, schedules: DataFrame) ->
     return rating.select(*cols).unionByName(hours.select(*cols))
 
 
+def conflicting_watts(rows: DataFrame, readings_table: str = tables.READINGS_TABLE) -> DataFrame:
+    """The instants of ``rows``, already stored, at which a name has two or more watt values, and all these values.
+
+    Only the times between the first and last of ``rows`` are scanned.
+    """
+    first, last = rows.agg(F.min(TS), F.max(TS)).first()
+    stored = tables.scan_readings(rows.sparkSession, readings_table)
+    return (
+        stored.where(F.col(TS).between(F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz")))
+        .join(rows.select(NAME, TS).distinct(), [NAME, TS], "left_semi")
+        .groupBy(NAME, TS).agg(F.collect_set(WATTS).alias("watts")).where(F.size("watts") > 1)
+    )
+
+
 def hourly_partials(rows: DataFrame) -> DataFrame:
     """Readings, watt sum and greatest watts per appliance and hour of reading time."""
     hour = F.make_timestamp_ntz(

@@ -24,3 +24,9 @@ def months_to_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Appliance-months of silver usage that the accepted deliveries would change."""
     new = contract.accepted_readings(files.incoming(spark, data_dir))
     return refresh.months_to_refresh(files.readings(spark, data_dir), new)
+
+
+def restated_usage_after_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usage figures of reported months that the accepted deliveries change, old and new."""
+    new = contract.accepted_readings(files.incoming(spark, data_dir))
+    return refresh.restated_usage(files.readings(spark, data_dir), new)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterflow.operators import checks, continuity, households, learning, profiles, quality, trends
+from meterflow.operators import checks, continuity, households, learning, profiles, quality, renames, trends
 from meterflow.operators import contract
 from meterflow.sources import files
 
@@ -247,6 +247,22 @@ def estimated_cost_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cost_at_cheapest_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.cost_at_cheapest_hours(
+        files.readings(spark, data_dir), files.schedules(spark, data_dir), files.read_table(spark, data_dir, "tariffs")
+    )
+
+
+def usage_by_first_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    return renames.usage_by_first_name(files.readings(spark, data_dir), files.read_table(spark, data_dir, "renames"))
+
+
+def household_monthly_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return households.household_monthly_statement(
+        files.readings(spark, data_dir), files.appliances(spark, data_dir), files.read_table(spark, data_dir, "tariffs")
+    )
+
+
 def household_monthly_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return households.household_monthly_usage(files.readings(spark, data_dir), files.appliances(spark, data_dir))
 

@@ -71,3 +71,7 @@ READINGS_DDL = (
 )
 
 USAGE_DDL = "appliance_name STRING, year_month STRING, continuous_usage BIGINT"
+
+STATEMENT_DDL = (
+    "household_id BIGINT, usage_minutes BIGINT, energy_wh DOUBLE, cost DOUBLE, top_appliance STRING, year_month STRING"
+)

@@ -125,3 +125,30 @@ def write_usage_months(usage: DataFrame, table: str = USAGE_TABLE) -> None:
     Uses dynamic partition overwrite, set for this write only.
     """
     overwrite_partitions(_typed_usage(usage), table)
+
+
+def compact_table(spark: SparkSession, table: str, path: str) -> None:
+    """Rewrite a table's rows into fewer, larger files in the new folder ``path``.
+
+    The table is switched to the new files once they are complete, so a failed
+    run leaves it as it was, and readers of the old files can finish. The old
+    files are left for the owner to remove. If rows were added meanwhile the
+    table is not switched and an error is raised; run it again then. Files are
+    about ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` large.
+    """
+    spark.catalog.refreshTable(table)
+    spark.table(table).hint("rebalance").write.parquet(path)
+    spark.catalog.refreshTable(table)
+    if spark.table(table).count() != spark.read.parquet(path).count():
+        raise RuntimeError(f"rows were added to {table} while it was compacted")
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(table)
+
+
+def replace_statement(statement: DataFrame, table: str, path: str | None = None) -> None:
+    """Replace the table of household statements, one partition per month, with ``statement``."""
+    spark = statement.sparkSession
+    ensure_namespaces(spark, table.split(".")[0])
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({schema.STATEMENT_DDL}) USING parquet PARTITIONED BY (year_month){_location(path)}")
+    with partition_overwrite(spark, "static"):
+        statement.select(*spark.table(table).columns).hint("rebalance", "year_month").write.insertInto(table, overwrite=True)

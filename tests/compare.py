@@ -4,7 +4,7 @@ import datetime
 import decimal
 import math
 
-TABLES = ["readings", "incoming", "ratings", "schedules", "appliances"]
+TABLES = ["readings", "incoming", "ratings", "schedules", "appliances", "tariffs", "renames"]
 
 
 def duckdb_rows(data_dir: str, sql: str):

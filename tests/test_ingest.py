@@ -12,6 +12,7 @@ from meterflow.plans.sql import reference_sql
 from meterflow.sources import files, tables
 from meterflow.streaming import ingest as stream
 from tests.compare import assert_same_rows, duckdb_rows
+from tests.helpers import readings_df, rows_of, ts
 
 DATA_COLS = ["appliance_name", "power_consumption_val", "recorded_at_timestamp"]
 
@@ -109,3 +110,40 @@ def test_stream_equals_batch_and_replay_adds_nothing(spark, data_dir, store):
     stream.process_delivery(one, "t-0", targets)
     stream.run_until_drained(stream.read_deliveries(spark, landing), targets, checkpoint, "t")
     assert ingest.rows_above(spark, store["readings"], start).count() == n
+
+
+def test_round_without_times_is_stamped_and_numbered(spark, scratch_dir):
+    tag = scratch_dir.rpartition("-")[2].lower()
+    readings, ledger = f"bronze.round_{tag}", f"bronze.round_ledger_{tag}"
+    tables.ensure_readings_table(spark, readings, f"{scratch_dir}/r")
+    tables.append_readings(readings_df(spark, [(10, "old", 1, "2024-01-01 00:00:00")]), readings)
+    rows = [("a", 5), ("a", 5), ("b" * 50 + "  ", 6), ("c" * 51, 7), ("d", 40000), (None, 8)]
+    at = ts("2024-03-10 02:30:00")
+    ingest.ingest_round(spark.createDataFrame(rows, "appliance_name string, power_consumption_val int"), at, readings, ledger)
+    assert rows_of(spark.table(readings).where("id > 10")) == [(11, "a", 5, at), (12, "a", 5, at), (13, "b" * 50, 6, at)]
+
+
+def test_compaction_keeps_every_row_in_fewer_files(spark, scratch_dir):
+    table = f"bronze.compact_{scratch_dir.rpartition('-')[2].lower()}"
+    tables.ensure_readings_table(spark, table, f"{scratch_dir}/small")
+    for k in (1, 2, 2, 3):
+        tables.append_readings(readings_df(spark, [(k, "a ", k, "2024-01-01 00:00:00")]), table)
+    before, files_before = rows_of(spark.table(table)), len(spark.table(table).inputFiles())
+    for k in (1, 2):
+        tables.compact_table(spark, table, f"{scratch_dir}/large-{k}")
+        assert rows_of(spark.table(table)) == before
+    assert len(spark.table(table).inputFiles()) < files_before
+    tables.append_readings(readings_df(spark, [(9, "b", 1, "2024-01-01 00:00:00")]), table)
+    assert spark.table(table).count() == 5
+
+
+def test_conflicts_are_found_across_deliveries(spark, scratch_dir):
+    table = f"bronze.conflict_{scratch_dir.rpartition('-')[2].lower()}"
+    tables.ensure_readings_table(spark, table, f"{scratch_dir}/r")
+    first = readings_df(spark, [(1, "a", 1, "2024-01-01 00:00:00"), (2, "b", 1, "2024-01-01 00:00:00")])
+    later = readings_df(spark, [(3, "a", 4, "2024-01-01 00:00:00"), (4, "b", 1, "2024-01-01 00:00:00"), (5, "a", 9, "2024-01-01 00:00:01")])
+    found = []
+    for rows in (first, later, later.limit(0)):
+        tables.append_readings(rows, table)
+        found.append([(r[0], sorted(r[2])) for r in ingest.conflicting_watts(rows, table).collect()])
+    assert found == [[], [("a", [1, 4])], []]

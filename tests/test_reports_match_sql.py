@@ -2,7 +2,7 @@
 
 import pytest
 
-from meterflow.plans import reports
+from meterflow.plans import outputs, reports
 from meterflow.plans.sql import reference_names, reference_sql
 from tests.compare import assert_same_rows, duckdb_rows
 
@@ -16,3 +16,9 @@ def test_report_matches_reference_sql(spark, data_root, folder, name):
     job = getattr(reports, name)
     cols, rows = duckdb_rows(data_dir, reference_sql(name))
     assert_same_rows(job(spark, data_dir), cols, rows)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_restated_usage_matches_reference_sql(spark, data_root, folder):
+    cols, rows = duckdb_rows(f"{data_root}/{folder}", reference_sql("restated_usage_after_ingest"))
+    assert_same_rows(outputs.restated_usage_after_ingest(spark, f"{data_root}/{folder}"), cols, rows)
