@@ -1,10 +1,10 @@
 """Benchmark decontamination with spaced seeds.
 
 A mask looks at some of the words in a window and ignores the others, so two
-passages still meet when the words that differ fall on ignored places. The two
-masks below together find every 13-word stretch with up to two substituted
-words. Hashes of masked benchmark windows are joined with those of the
-documents. Around each meeting point the two texts are laid side by side, and
+passages still meet when the words that differ fall on ignored places. The
+masks below together find every stretch of eight words or more that begins and
+ends with equal words and has up to a fifth of its words substituted. Hashes of
+masked benchmark windows are joined with those of the documents. Around each meeting point the two texts are laid side by side, and
 a match counts only where enough of the aligned words are equal.
 """
 
@@ -21,7 +21,9 @@ from meterflow.llm.batches import slices, word_hashes
 from meterflow.llm.keytable import key_table, may_contain
 from meterflow.session import checkpoint_root
 
-MASKS = ((0, 1, 2, 4, 6, 7), (0, 1, 4, 5, 6, 7))
+MASKS = (
+    (0, 1, 2, 4, 6, 7), (0, 1, 4, 5, 6, 7), (0, 2, 3, 4, 7), (0, 4, 5, 6, 7), (0, 1, 2, 4, 5, 7), (0, 2, 3, 5, 6, 7),
+)
 SPAN = 8
 MIN_WORDS = 13
 MIN_EQUAL = 0.8

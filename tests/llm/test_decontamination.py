@@ -13,6 +13,34 @@ def test_masks_find_thirteen_words_with_two_substitutions():
         assert any(all(s + p not in bad for p in mask) for mask in dc.MASKS for s in starts), bad
 
 
+def test_masks_find_stretches_of_any_length_with_a_fifth_substituted():
+    masks = [sum(1 << p for p in mask) for mask in dc.MASKS]
+    # Fewest substitutions that hide a stretch from every mask, by which of its last eight words are substituted.
+    fewest = {0: 0}
+    for n in range(2, 200):
+        longer = {}
+        for last, count in fewest.items():
+            for bad in (0, 1):
+                now = last >> 1 | bad << dc.SPAN - 1
+                if n < dc.SPAN or all(now & mask for mask in masks):
+                    longer[now] = min(count + bad, longer.get(now, n))
+        fewest = longer
+        hidden = min(count for last, count in fewest.items() if not last >> dc.SPAN - 1)
+        assert n < dc.SPAN or hidden > n * (1 - dc.MIN_EQUAL) + 1e-9, n
+
+
+def test_short_items_with_substituted_words_are_found(spark):
+    rng = random.Random(8)
+    items = [sentence(rng, n) for n in (15, 8, 10)]
+    altered = [item.split() for item in items]
+    for words, places in zip(altered, ((3, 7, 11), (1,), (2, 7))):
+        for k in places:
+            words[k] = "changed"
+    docs = documents(spark, [f"{sentence(rng, 30)} {' '.join(words)} {sentence(rng, 30)}" for words in altered])
+    rows = dc.benchmark_overlaps(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item"], r["n_words"], r["n_equal"]) for r in rows} == {(0, 0, 15, 12), (1, 1, 8, 7), (2, 2, 10, 8)}
+
+
 def test_best_overlap_equals_brute_force():
     rng = np.random.default_rng(6)
     for _ in range(300):
