@@ -33,8 +33,9 @@ ENCODED_BYTES = 4 << 20
 class PieceEncoder:
     """Encodes texts with the tokenizer of a ``tokenizers`` JSON file.
 
-    Special tokens are neither added nor recognised in the texts. Tokenizers
-    other than byte-level BPE without normalizer are given whole texts. The
+    Special tokens are not added, but those written out in a text are
+    recognised. Tokenizers other than byte-level BPE without normalizer, and
+    those with tokens that take in white space, are given whole texts. The
     first ``MOST_PIECES`` distinct pieces, which include the common words, are
     remembered from one call to the next.
     """
@@ -43,11 +44,15 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         with open(path, encoding="utf-8") as f:
             kind = json.load(f)
         words = kind.get("pre_tokenizer") or {}
+        whole = any(
+            t["lstrip"] or t["rstrip"] or t["single_word"] or re.search(rf"[\s{CUT}]", t["content"])
+            for t in kind.get("added_tokens") or []
+        )
         self.cuttable = (
+            not whole and
             words.get("type") == "ByteLevel" and words.get("use_regex", True) and not words.get("add_prefix_space")
             and kind.get("normalizer") is None and kind.get("post_processor") is None
         )
@@ -114,7 +119,11 @@ class PieceEncoder:
     def byte_lengths(self) -> np.ndarray:
         """How many bytes of text each id of a byte-level tokenizer stands for."""
         size = self.tokenizer.get_vocab_size()
-        return np.array([len(self.tokenizer.id_to_token(k) or "") for k in range(size)], np.int64)
+        sizes = np.array([len(self.tokenizer.id_to_token(k) or "") for k in range(size)], np.int64)
+        # Added tokens are kept as plain text, the others with one character a byte.
+        for k, token in self.tokenizer.get_added_tokens_decoder().items():
+            sizes[k] = len(token.content.encode())
+        return sizes
 
 
 def encoder(path: str) -> PieceEncoder:

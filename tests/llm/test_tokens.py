@@ -24,7 +24,6 @@ def whole(path, texts):
     from tokenizers import Tokenizer
 
     t = Tokenizer.from_file(path)
-    t.encode_special_tokens = True
     return t.encode_batch([x or "" for x in texts], add_special_tokens=False)
 
 
@@ -42,6 +41,12 @@ def test_ids_equal_those_of_whole_texts(path):
     assert ids.tolist() == [i for e in want for i in e.ids]
 
 
+def test_special_tokens_in_texts_are_recognised(path):
+    # Made-up texts that write the token out.
+    ids, counts = PieceEncoder(path).encode(pa.array(["<|endoftext|>", "one <|endoftext|>\ntwo"]))
+    assert counts[0] == 1 and ids.tolist().count(ids[0]) == 2
+
+
 @pytest.mark.parametrize("border", ["first", "last"])
 def test_section_counts_equal_offsets_of_whole_texts(spark, path, border):
     texts = odd_texts(300) + ["\n\nx", "a\n\n\nb"]
