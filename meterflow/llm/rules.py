@@ -103,7 +103,6 @@ def learn_rules(
     labelled: DataFrame,
     features: tuple[str, ...] = FEATURES,
     bins: int = 24,
-    max_rules: int = 8,
     max_thresholds: int = 4,
     min_precision: float = 0.95,
     min_covered: int = 5,
@@ -146,7 +145,7 @@ def learn_rules(
         return r[0] or 0, r[1] or 0
 
     rules: list[Rule] = []
-    while len(rules) < max_rules:
+    while True:
         grown: list[Threshold] = []
         p0, n0 = totals(rest.where("_grow"))
         if p0 == 0 or n0 == 0:

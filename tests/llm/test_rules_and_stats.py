@@ -59,6 +59,16 @@ def test_rules_find_both_kinds_of_poor_documents(spark):
     assert len(learned) == 2 and all(len(r.thresholds) == 1 for r in learned)
 
 
+def test_every_kind_of_poor_document_gets_a_rule(spark):
+    kinds = [f"f{k}" for k in range(11)]
+    # Every second row is good; each of the others stands out in one of eleven statistics.
+    rows = [(n, n % 2 == 0, *[float(n % 2 and n // 2 % 11 == k) for k in range(11)]) for n in range(1320)]
+    table = spark.createDataFrame(rows, f"doc_id long, good boolean, {', '.join(f'{k} double' for k in kinds)}")
+    learned = rules.learn_rules(table, tuple(kinds))
+    assert {r.thresholds[0].feature for r in learned} == set(kinds)
+    assert table.where(rules.keep_expression(learned) != table["good"]).count() == 0
+
+
 def test_base_rules_alone_without_labels_or_rows(spark):
     docs, labels = labelled(spark)
     none = labels.where("false")
