@@ -119,10 +119,15 @@ def mix_sources(
 
     sizes = measured(["doc_id"]).checkpoint()
     total = sizes.agg(F.sum("size")).first()[0] or 0
-    # Hashing again keeps the shard apart from the order within it.
-    shard = F.pmod(F.xxhash64("_place"), F.lit(max(1, -(-total // shard_words))))
+    # Sources of several shards: at most one row for every ``shard_words`` words of the corpus.
+    large = sizes.groupBy("_source").agg(F.ceil(F.sum("size") / shard_words).alias("_shards")).where("_shards > 1")
 
-    shards = sizes.groupBy("_source", shard.alias("_shard")).agg(
+    def sharded(rows: DataFrame) -> DataFrame:
+        # Hashing again keeps the shard apart from the order within it.
+        shard = F.pmod(F.xxhash64("_place"), F.coalesce("_shards", F.lit(1)))
+        return rows.join(F.broadcast(large), "_source", "left").withColumn("_shard", shard).drop("_shards")
+
+    shards = sharded(sizes).groupBy("_source", "_shard").agg(
         F.first("source").alias("source"), F.sum("size").alias("shard_size")
     )
     sources = shards.groupBy("_source").agg(F.first("source").alias("source"), F.sum("shard_size").alias("source_size"))
@@ -143,7 +148,7 @@ def mix_sources(
     lines = sizes if list(keep) == ["doc_id"] else measured(keep)
     rounds = F.when(F.col("shard_size") > 0, F.floor(F.col("_words") / F.col("shard_size"))).otherwise(0)
     return (
-        lines.withColumn("_shard", shard)
+        sharded(lines)
         .join(quotas.select("_source", "_shard", "shard_size", "source_size", "target", "_words"), ["_source", "_shard"])
         .withColumn("_before", F.coalesce(F.sum("size").over(line), F.lit(0)))
         .withColumn("_rest", F.col("_words") - rounds * F.col("shard_size") - F.col("_before"))

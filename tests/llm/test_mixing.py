@@ -65,6 +65,14 @@ def test_targets_limits_and_reruns(spark):
             assert abs(sum(r["taken"] for r in own) - want[source]) <= 2 * mixing.BLOCK_WORDS
 
 
+def test_small_source_of_short_texts_meets_its_target_beside_a_large_one(spark):
+    texts = ["word " * 5] * 200 + ["word " * 100] * 1000
+    docs = documents(spark, texts, ["a"] * 200 + ["b"] * 1000)
+    rows = mixing.mix_sources(docs, keep=["source"], shard_words=1000).where("source = 'a'").collect()
+    assert rows[0]["target"] == 3000
+    assert abs(sum(r["taken"] for r in rows) - 3000) <= 2 * mixing.BLOCK_WORDS
+
+
 def test_odd_rows_and_own_weights(spark):
     docs = with_clashing_columns(documents(spark, ODD + [(1, "a b c " * 50)]), "_row", "weight", "taken")
     rows = mixing.mix_sources(docs).collect()
