@@ -199,10 +199,13 @@ def read_warc(spark: SparkSession, files: DataFrame, range_bytes: int = RANGE_BY
     chains = spread.mapInArrow(_chains, "file string, offset bigint, next bigint").checkpoint()
 
     reached = ranges.where("begin = 0").select("file", F.lit(0).cast("long").alias("offset"))
+    begin = F.col("offset") - F.col("offset") % range_bytes
     jumps, n = chains, reached.count()
     while True:
         further = reached.join(jumps.hint("merge"), ["file", "offset"]).select("file", F.col("next").alias("offset"))
-        reached = reached.union(further.join(chains.select("file", "offset").hint("merge"), ["file", "offset"])).distinct().checkpoint()
+        # Every place before the end of its file counts, so that reading fails where no record begins.
+        further = further.withColumn("begin", begin).join(ranges.select("file", "begin").hint("merge"), ["file", "begin"])
+        reached = reached.union(further.select("file", "offset")).distinct().checkpoint()
         now = reached.count()
         if now == n:
             break
@@ -210,7 +213,7 @@ def read_warc(spark: SparkSession, files: DataFrame, range_bytes: int = RANGE_BY
         ahead = jumps.select("file", F.col("offset").alias("next"), F.col("next").alias("after"))
         jumps = jumps.join(ahead.hint("merge"), ["file", "next"]).select("file", "offset", F.col("after").alias("next")).checkpoint()
 
-    entries = reached.withColumn("begin", F.col("offset") - F.col("offset") % range_bytes).join(ranges, ["file", "begin"])
+    entries = reached.withColumn("begin", begin).join(ranges, ["file", "begin"])
     schema = pa.schema([(c.split()[0], {"bigint": pa.int64(), "binary": pa.binary()}.get(c.split()[1], pa.string())) for c in RECORD.split(", ")])
     return entries.select("file", "offset", "end").repartition(max(1, n), "file", "offset").mapInArrow(
         lambda batches: _records(batches, schema), RECORD

@@ -2,6 +2,8 @@ import base64
 import hashlib
 import zlib
 
+import pytest
+
 from meterflow.llm import warc
 from tests.llm.texts import with_clashing_columns
 
@@ -43,3 +45,16 @@ def test_records_inside_payloads_are_not_taken_for_records(spark, scratch_dir):
     for size in (200, 3000, 1 << 20):
         got = sorted(int(r["record_id"].split(":")[2]) for r in warc.read_warc(spark, files, size).collect())
         assert got == list(range(40)), size
+
+
+def test_damaged_first_record_of_a_later_range_raises_an_error(spark, scratch_dir):
+    # Made-up pages; the start of one record is overwritten on purpose.
+    records = [warc.record(k, None, b"page %d" % k, None) for k in range(6)]
+    at = sum(map(len, records[:3]))
+    records[3] = bytes(12) + records[3][12:]
+    data = b"".join(records)
+    with open(f"{scratch_dir}/bad.warc.gz", "wb") as f:
+        f.write(data)
+    files = spark.createDataFrame([(f"{scratch_dir}/bad.warc.gz", len(data))], "file string, n_bytes long")
+    with pytest.raises(Exception, match=f"no record at byte {at}"):
+        warc.read_warc(spark, files, at).collect()
