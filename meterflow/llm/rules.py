@@ -14,6 +14,7 @@ driver; their number depends on the statistics and bins, not on the rows.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -186,7 +187,7 @@ def keep_expression(rules: list[Rule]) -> Column:
     return verdict
 
 
-def judge_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
+def judge_documents(documents: DataFrame, labels: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Statistics and verdict of every document.
 
     ``labels`` has doc_id and quality (1 good, 0 poor). A document fails the
@@ -194,10 +195,12 @@ def judge_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     in repeated eight-word windows. It is kept if it passes them and no
     learned rule marks it. Rules are learned from labelled documents that pass
     the base rules. Null and empty texts have no words and fail. With no
-    usable label only the base rules count.
+    usable label only the base rules count. ``keep`` names further columns of
+    ``documents`` to return; they must not be named like a statistic.
     """
     checkpoint_root(documents.sparkSession)
-    stats = document_statistics(documents).withColumn(
+    stats = document_statistics(documents.select(F.struct("doc_id", *keep).alias("doc_id"), "text"))
+    stats = stats.select("doc_id.*", *stats.columns[1:]).withColumn(
         "base_failed",
         (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")),
     ).checkpoint()
