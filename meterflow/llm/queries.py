@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.llm import (
-    classifier, decontamination, mixing, repeated_passages, rules, simhash, token_counts, token_files, warc,
+    classifier, decontamination, main_text, mixing, repeated_passages, rules, simhash, token_counts, token_files, warc,
 )
 from meterflow.session import new_work_dir
 from meterflow.sources.files import read_table
@@ -95,3 +95,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.read_warc(spark, files).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
     )
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page as plain text."""
+    return main_text.extract_main_text(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
