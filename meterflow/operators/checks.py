@@ -25,9 +25,10 @@ def with_rating(readings: DataFrame, ratings: DataFrame, tolerance: Decimal = DE
     """Add ``rated_watts`` and ``within_rating`` by exact name; NULL when unrated.
 
     ``within_rating`` holds when the watts lie in the band rated * (1 -/+
-    tolerance), each end rounded half to even and included.
+    tolerance), each end rounded half to even and included. Of several
+    ratings of a name the lowest counts.
     """
-    rated = ratings.select(NAME, "rated_watts")
+    rated = ratings.groupBy(NAME).agg(F.min("rated_watts").alias("rated_watts"))
     watts = F.col(WATTS)
     return readings.join(rated, NAME, "left").withColumn(
         "within_rating",

@@ -162,6 +162,40 @@ def credited(flag: Column | None = None, minutes: int = CREDIT_MINUTES) -> Colum
     return F.when(F.col("is_continuous") if flag is None else flag, F.lit(minutes))
 
 
+def usage_by_slot(
+    readings: DataFrame, max_gap: timedelta = DEFAULT_MAX_GAP, key=NAME, slot_minutes: int = DEFAULT_SLOT_MINUTES
+) -> DataFrame:
+    """Readings of each appliance summed up per time slot, with those that continue their predecessor.
+
+    One row per series and non-empty slot: readings, first_reading,
+    last_reading and continuous_readings. Only the first reading of a slot has
+    its predecessor in another slot, and that is the last reading of the slot
+    before. So readings are shuffled once, by series and slot, and the rest
+    works on one row a slot. ``slot_minutes`` must divide a day.
+    """
+    if 1440 % slot_minutes:
+        raise ValueError("slot_minutes must divide a day")
+    keys = _keys(key)
+    in_slot = Window.partitionBy(*keys, _SLOT).orderBy(TS)
+    earlier = Window.partitionBy(*keys).orderBy(_SLOT)
+    slots = (
+        readings.select(*keys, TS, slot_index(TS, slot_minutes).alias(_SLOT))
+        .withColumn("_continues", continuity(F.lag(TS).over(in_slot), max_gap))
+        .groupBy(*keys, _SLOT)
+        .agg(
+            F.count(F.lit(1)).alias("readings"), F.min(TS).alias("first_reading"), F.max(TS).alias("last_reading"),
+            F.count_if("_continues").alias("_inside"),
+        )
+    )
+    joined = (F.col("first_reading") - F.lag("last_reading").over(earlier)) <= F.lit(max_gap)
+    return slots.withColumn("continuous_readings", F.col("_inside") + F.when(joined, 1).otherwise(0)).drop(_SLOT, "_inside")
+
+
+def credited_minutes(credit_minutes: int = CREDIT_MINUTES) -> Column:
+    """Minutes earned by a group of slots: NULL, not 0, when no reading continues."""
+    return F.nullif(F.sum("continuous_readings"), F.lit(0)) * credit_minutes
+
+
 def monthly_continuous_usage(
     readings: DataFrame,
     max_gap: timedelta = DEFAULT_MAX_GAP,
@@ -176,11 +210,9 @@ def monthly_continuous_usage(
     readings, NULL when none continues. Watts play no part, and every stored
     row counts, repeated rows included.
     """
-    keys = _keys(key)
-    return (
-        flag_continuous(readings, max_gap, key, slot_minutes)
-        .groupBy(*keys, "year_month")
-        .agg(F.sum(credited(minutes=credit_minutes)).cast("bigint").alias("continuous_usage"))
+    slots = usage_by_slot(readings, max_gap, key, slot_minutes)
+    return slots.groupBy(*_keys(key), year_month("first_reading").alias("year_month")).agg(
+        credited_minutes(credit_minutes).cast("bigint").alias("continuous_usage")
     )
 
 
@@ -191,10 +223,9 @@ def daily_continuous_usage(
     slot_minutes: int = DEFAULT_SLOT_MINUTES,
 ) -> DataFrame:
     """Minutes of continuous use per appliance and calendar day of the reading."""
-    return (
-        flag_continuous(readings, max_gap, slot_minutes=slot_minutes)
-        .groupBy(NAME, reading_date(TS).alias("reading_date"))
-        .agg(F.sum(credited(minutes=credit_minutes)).cast("bigint").alias("usage_minutes"))
+    slots = usage_by_slot(readings, max_gap, slot_minutes=slot_minutes)
+    return slots.groupBy(NAME, reading_date("first_reading").alias("reading_date")).agg(
+        credited_minutes(credit_minutes).cast("bigint").alias("usage_minutes")
     )
 
 
@@ -324,9 +355,8 @@ def usage_runs(
     aggregation, so an always-on appliance's months-long run is summed in
     pieces rather than gathered in one task.
     """
-    flagged = _with_previous_and_slot(readings.select(NAME, TS, *([ID] if ID in readings.columns else [])),
-                                      slot_minutes=slot_minutes)
-    flagged = flagged.withColumn(
+    columns = [NAME, TS, *([ID] if ID in readings.columns else [])]
+    flagged = _without_null_keys(_with_previous_and_slot(readings.select(*columns), slot_minutes=slot_minutes), [NAME]).withColumn(
         "_start", F.when(~F.coalesce(continuity(F.col("previous_timestamp"), max_gap), F.lit(False)), F.col(TS))
     )
     upto_here = (
@@ -347,7 +377,7 @@ def usage_runs(
         .withColumn("run_start", F.coalesce("_start_in_slot", "_carry_start"))
     )
     return (
-        labelled.groupBy(NAME, "run_start")
+        _with_null_keys(labelled, [NAME]).groupBy(NAME, "run_start")
         .agg(F.max(TS).alias("run_end"), F.count(F.lit(1)).alias("readings"))
         .withColumn("credited_minutes", (F.col("readings") - 1) * credit_minutes)
         .select(NAME, "run_start", "run_end", "readings", "credited_minutes")

@@ -10,7 +10,9 @@ identical rows within one delivery are a replay and count once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.names import cut_blank_excess, excess_is_blank
@@ -107,7 +109,11 @@ def split_deliveries(incoming: DataFrame) -> tuple[DataFrame, DataFrame]:
     Both keep the raw columns and ``violation``. A delivery is rejected whole
     when any of its rows breaks the contract.
     """
-    rows = distinct_deliveries(incoming).drop("_copies")
+    return split_judged(distinct_deliveries(incoming).drop("_copies"))
+
+
+def split_judged(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows with their ``violation``, parted into those of accepted and of rejected deliveries."""
     # Rejected ids come from a grouped aggregate (combined in every task), and
     # the rows are split by semi and anti joins, which adaptive execution can
     # split when one delivery holds a large share of the rows.
@@ -150,17 +156,16 @@ def max_stored_id(readings: DataFrame) -> Column:
     return F.coalesce(readings.select(F.max(ID)).scalar(), F.lit(0)).cast("bigint")
 
 
-def assign_ids(rows: DataFrame, start, order=None, partitions: int | None = None) -> DataFrame:
-    """Number rows ``start + 1 .. start + n`` in ascending ``order``, with no gaps.
+def number_rows(rows: DataFrame, start: int, order=None, partitions: int | None = None) -> tuple[DataFrame, int]:
+    """``rows`` with ids ``start + 1 .. start + n`` in ascending ``order``, and n.
 
     The rows are range-partitioned on the order and sorted within each
     partition, then checkpointed to the session's shared checkpoint folder so
     that every partition's content and order are fixed. The number of rows
-    per partition (one row per partition) gives each partition its offset,
-    and a row's id is ``start`` + offset + its position in the partition.
-    No task ever holds more than one partition of rows, and the same input
-    gives the same ids whatever its partitioning. Rows equal in every order
-    column take interchangeable ids.
+    per partition gives each partition its offset, and a row's id is ``start``
+    + offset + its position in the partition. No task ever holds more than one
+    partition of rows, and the same input gives the same ids whatever its
+    partitioning. Rows equal in every order column take interchangeable ids.
     """
     from meterflow.session import checkpoint_root
 
@@ -175,22 +180,17 @@ def assign_ids(rows: DataFrame, start, order=None, partitions: int | None = None
         .withColumn("_pos", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    sizes = pinned.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    # One row per partition: a window over it runs in one small task.
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).drop("_size")
-    start_col = start if isinstance(start, Column) else F.lit(start)
+    # One number per partition, whatever the number of rows.
+    sizes = dict(pinned.groupBy("_part").agg(F.count(F.lit(1))).collect())
+    offsets = list(accumulate((sizes.get(k, 0) for k in range(max(sizes, default=0))), initial=start + 1))
     position = F.col("_pos") - F.shiftleft(F.col("_part").cast("bigint"), 33)
-    return (
-        pinned.join(F.broadcast(offsets), "_part")
-        .withColumn(ID, (start_col + F.col("_offset") + position + 1).cast("bigint"))
-        .drop("_part", "_pos", "_offset")
-    )
+    offset = F.element_at(F.lit(offsets).cast("array<bigint>"), F.col("_part") + 1)
+    return pinned.withColumn(ID, offset + position).drop("_part", "_pos"), sum(sizes.values())
+
+
+def assign_ids(rows: DataFrame, start: int, order=None, partitions: int | None = None) -> DataFrame:
+    """Number rows ``start + 1 .. start + n`` in ascending ``order``, with no gaps; see :func:`number_rows`."""
+    return number_rows(rows, start, order, partitions)[0]
 
 
 def assign_reading_ids(incoming: DataFrame, readings: DataFrame) -> DataFrame:

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterflow.functions.time import reading_date, slot_index, year_month
-from meterflow.operators.continuity import CREDIT_MINUTES, credited, flag_continuous, monthly_continuous_usage
+from meterflow.functions.time import elapsed_micros, reading_date, slot_index, year_month
+from meterflow.operators.continuity import CREDIT_MINUTES, credited, flag_continuous, monthly_continuous_usage, usage_runs
 from meterflow.operators.trends import hourly_prices
 from meterflow.schema import NAME, TS, WATTS
 
@@ -167,3 +167,28 @@ def hourly_load_profile(readings: DataFrame, appliances: DataFrame) -> DataFrame
             (F.sum("_w") / F.sum("_n")).cast("double").alias("avg_watts"),
         )
     )
+
+
+def concurrent_appliance_use(readings: DataFrame, appliances: DataFrame) -> DataFrame:
+    """Minutes that two appliances of a household ran at the same time, per month.
+
+    An appliance runs from the first to the last reading of each of its usage
+    runs. Runs are cut at midnight and meet only runs of their own household and
+    date, so months of uninterrupted use are spread over many tasks. Pairs that
+    never overlap for longer than an instant have no row.
+    """
+    day = F.explode(F.sequence(F.to_date("run_start"), F.to_date("run_end"))).alias("day")
+    ran = usage_runs(readings).where("run_end > run_start").join(_households(appliances).distinct(), NAME)
+    pieces = ran.select("household_id", NAME, day, "run_start", "run_end").select(
+        "household_id", "day", F.col(NAME).alias("name"),
+        F.greatest("run_start", F.col("day").cast("timestamp_ntz")).alias("begins"),
+        F.least("run_end", F.date_add("day", 1).cast("timestamp_ntz")).alias("ends"),
+    )
+    a, b = pieces.alias("a"), pieces.alias("b")
+    met = (F.col("a.household_id") == F.col("b.household_id")) & (F.col("a.day") == F.col("b.day"))
+    overlap = (F.col("a.name") < F.col("b.name")) & (F.col("a.begins") < F.col("b.ends")) & (F.col("b.begins") < F.col("a.ends"))
+    together = elapsed_micros(F.least("a.ends", "b.ends"), F.greatest("a.begins", "b.begins"))
+    return a.join(b, met & overlap).groupBy(
+        F.col("a.household_id").alias("household_id"), year_month("a.day").alias("year_month"),
+        F.col("a.name").alias("appliance_a"), F.col("b.name").alias("appliance_b"),
+    ).agg((F.sum(together) / 60_000_000).alias("overlap_minutes"))

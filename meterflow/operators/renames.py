@@ -41,19 +41,22 @@ def first_names(renames: DataFrame) -> DataFrame:
     return ended.groupBy("new_name").agg(F.collect_set(F.struct("from_date", "first_name")).alias("changes"))
 
 
+def with_first_name(readings: DataFrame, renames: DataFrame) -> DataFrame:
+    """Add ``first_name``: the name that a reading's own name had replaced by the reading's date."""
+    names = first_names(renames).withColumnRenamed("new_name", NAME)
+    change = _latest_before("changes", F.date_add(reading_date(TS), 1))
+    return readings.join(names, NAME, "left").withColumn("first_name", F.coalesce(change["first_name"], NAME)).drop("changes")
+
+
 def usage_by_first_name(readings: DataFrame, renames: DataFrame) -> DataFrame:
     """Monthly usage with all spellings of an appliance as one series, under its first name.
 
-    A reading belongs to the name that its own name had replaced by the
-    reading's date. ``renamed_readings`` counts those stored under another name.
+    ``renamed_readings`` counts the readings stored under another name.
     """
-    names = first_names(renames).withColumnRenamed("new_name", NAME)
-    change = _latest_before("changes", F.date_add(reading_date(TS), 1))
     traced = (
-        readings.join(names, NAME, "left")
-        .withColumn("_first", F.coalesce(change["first_name"], NAME))
-        .withColumn("_renamed", (F.col("_first") != F.col(NAME)).cast("int"))
-        .drop(NAME, "changes").withColumnRenamed("_first", NAME)
+        with_first_name(readings, renames)
+        .withColumn("_renamed", (F.col("first_name") != F.col(NAME)).cast("int"))
+        .drop(NAME).withColumnRenamed("first_name", NAME)
     )
     return flag_continuous(traced).groupBy(NAME, "year_month").agg(
         F.sum("_renamed").alias("renamed_readings"), F.sum(credited()).cast("bigint").alias("continuous_usage")

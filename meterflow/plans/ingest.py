@@ -1,23 +1,21 @@
 """Batch jobs over catalog tables: ingest deliveries, rebuild and refresh silver.
 
 Ingest works in *runs*. A run has a key (a stream's micro-batch, or a named
-batch load) and takes a set of deliveries. Its bookkeeping goes to tables
-partitioned by run and written with partition overwrite, so redoing a run
-replaces what an interrupted attempt left instead of adding to it:
+batch load) and takes a set of deliveries. Two tables keep its books, and both
+are only ever appended to:
 
-- the ledger holds one row per accepted delivery with the id range it took;
-  a delivery that is done is never appended again, under whatever run key;
+- the ledger notes each accepted delivery twice: before the append, with the
+  range of ids it will take, and as done after it. A delivery that is done is
+  never appended again, under whatever run key;
 - the quarantine holds the distinct rows of rejected deliveries, each with
-  its violation, minus rows already quarantined by another run.
-
-A run first writes its deliveries to the ledger as not done, with the range of
-ids they will take, above every id stored or handed out before. Then it appends
-the row with the greatest of these ids, alone and so in one step, and after it
-the others. From then on any other writer numbers its rows above the range. Only
-after the append are the deliveries marked as done. The next run that gets the
-deliveries of a broken-off run numbers them again, which gives the same ids, and
-appends what is not stored yet; if not even the first row was stored, they are
-simply new.
+  its violation.
+
+Ids are planned above every id stored or handed out before. The row with the
+greatest of them is appended first, alone and so in one step, and after it the
+others. From then on any other writer numbers its rows above the range. The next
+run that gets the deliveries of a broken-off run numbers them again, which gives
+the same ids, and appends what is not stored yet; if not even the first row was
+stored, they are simply new.
 """
 
 from __future__ import annotations
@@ -27,8 +25,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.operators import checks, continuity, contract, refresh
+from meterflow.functions.time import hour_start, in_months, year_month
+from meterflow.operators import checks, continuity, contract, hourly, refresh
 from meterflow.schema import ID, NAME, TS, WATTS
+from meterflow.session import checkpoint_root
 from meterflow.sources import tables
 
 LEDGER_TABLE = "bronze.ingest_ledger"
@@ -50,9 +50,10 @@ CONFLICTS_DDL = "appliance_name STRING, recorded_at_timestamp TIMESTAMP_NTZ, wat
 QUARANTINE_COLUMNS = contract.INCOMING_COLUMNS + ["violation"]
 
 
-def _create(spark: SparkSession, table: str, ddl: str, path: str | None) -> None:
+def _create(spark: SparkSession, table: str, ddl: str, path: str | None, partitioned: bool = True) -> None:
+    by_run = " PARTITIONED BY (run)" if partitioned else ""
     loc = f" LOCATION '{path}'" if path else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl}) USING parquet PARTITIONED BY (run){loc}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl}) USING parquet{by_run}{loc}")
 
 
 def ensure_ingest_tables(
@@ -64,8 +65,8 @@ def ensure_ingest_tables(
     """Create the ledger and quarantine tables if absent."""
     paths = paths or {}
     tables.ensure_namespaces(spark)
-    _create(spark, ledger, LEDGER_DDL, paths.get("ledger"))
-    _create(spark, quarantine, QUARANTINE_DDL, paths.get("quarantine"))
+    _create(spark, ledger, LEDGER_DDL, paths.get("ledger"), partitioned=False)
+    _create(spark, quarantine, QUARANTINE_DDL, paths.get("quarantine"), partitioned=False)
 
 
 def _overwrite_run(df: DataFrame, table: str) -> None:
@@ -84,20 +85,30 @@ def start_id(spark: SparkSession, readings_table: str, ledger: str) -> int:
     return max(handed_out, int(stored or 0))
 
 
-def _numbered(accepted: DataFrame, start: int) -> DataFrame:
-    return contract.assign_ids(contract.to_bronze_values(accepted), start).select(ID, "batch_id", NAME, WATTS, TS)
+def _numbered(accepted: DataFrame, start: int) -> tuple[DataFrame, int]:
+    rows, n = contract.number_rows(contract.to_bronze_values(accepted), start)
+    return rows.select(ID, "batch_id", NAME, WATTS, TS), n
 
 
-def _append_missing(numbered: DataFrame, first: int, last: int, readings_table: str) -> None:
-    """Append the rows of an id range that are not stored yet, the one with the greatest id first."""
+def _note(entries: DataFrame, done: bool, ledger: str) -> None:
+    """Append entries to the ledger in one file, so that all of them or none show up."""
+    entries.withColumn("done", F.lit(done)).select(*LEDGER_COLUMNS).repartition(1).write.insertInto(ledger)
+
+
+def _append_greatest_first(rows: DataFrame, last: int, readings_table: str) -> None:
+    tables.append_readings(rows.where(F.col(ID) == last).repartition(1), readings_table)
+    tables.append_readings(rows.where(F.col(ID) < last), readings_table)
+
+
+def _finish_append(numbered: DataFrame, first: int, last: int, readings_table: str) -> None:
+    """Append the rows of an id range that are not stored yet."""
     spark = numbered.sparkSession
     spark.catalog.refreshTable(readings_table)
     stored = spark.table(readings_table).where(F.col(ID).between(first, last)).select(ID).checkpoint()
-    missing = numbered.join(stored, ID, "left_anti")
     if stored.isEmpty():
-        tables.append_readings(numbered.where(F.col(ID) == last).coalesce(1), readings_table)
-        missing = numbered.where(F.col(ID) < last)
-    tables.append_readings(missing, readings_table)
+        _append_greatest_first(numbered, last, readings_table)
+    else:
+        tables.append_readings(numbered.join(stored, ID, "left_anti"), readings_table)
 
 
 def _resume(accepted: DataFrame, entries: DataFrame, run: str, readings_table: str, ledger: str) -> list[DataFrame]:
@@ -105,39 +116,56 @@ def _resume(accepted: DataFrame, entries: DataFrame, run: str, readings_table: s
     finished = entries.where("done").select("batch_id")
     open_ = entries.where("not done").join(finished, "batch_id", "left_anti")
     wanted = open_.union(entries.where(F.col("done") & (F.col("run") == run)))
-    attempts = (
-        wanted.join(accepted.select("batch_id").distinct(), "batch_id", "left_semi")
-        .select("run", "start_id", "done").distinct().collect()
-    )
-    found = []
-    for attempt in attempts:
-        own = entries.where((F.col("run") == attempt["run"]) & (F.col("start_id") == attempt["start_id"]))
+    spark, found = entries.sparkSession, []
+    for attempt in wanted.select("run", "start_id", "done").distinct().collect():
+        own = spark.table(ledger).where(
+            (F.col("run") == attempt["run"]) & (F.col("start_id") == attempt["start_id"]) & ~F.col("done")
+        )
         size = own.agg(F.sum("rows"), F.max("last_id")).first()
-        numbered = _numbered(accepted.join(own.select("batch_id"), "batch_id", "left_semi"), attempt["start_id"])
-        whole = numbered.count() == size[0]
+        numbered, n = _numbered(accepted.join(own.select("batch_id"), "batch_id", "left_semi"), attempt["start_id"])
+        whole = n == size[0]
         if attempt["done"]:
             found += [numbered] if whole else []
             continue
-        spark = entries.sparkSession
         last = spark.table(readings_table).where(F.col(ID) == size[1]).select(*ROW)
         if last.join(numbered.select(*ROW), ROW, "left_semi").isEmpty() and (whole or last.isEmpty()):
             continue  # nothing of it was stored: its deliveries are new
         if not whole:
             raise RuntimeError(f"run {attempt['run']!r} broke off; ingest all of its deliveries together to finish it")
-        _append_missing(numbered, attempt["start_id"] + 1, size[1], readings_table)
-        same_run = entries.where(F.col("run") == attempt["run"])
-        _overwrite_run(
-            same_run.withColumn("done", F.col("done") | (F.col("start_id") == attempt["start_id"])).select(*LEDGER_COLUMNS),
-            ledger,
-        )
+        _finish_append(numbered, attempt["start_id"] + 1, size[1], readings_table)
+        _note(own.checkpoint(), True, ledger)
         found.append(numbered)
     return found
 
 
-def quarantine_new_rows(rejected: DataFrame, quarantine: str, run: str) -> DataFrame:
-    """Rejected rows not yet quarantined by another run (NULL fields compare equal)."""
-    spark = rejected.sparkSession
-    stored = spark.table(quarantine).where(F.col("run") != F.lit(run))
+def _append_deliveries(accepted: DataFrame, near, run: str, readings_table: str, ledger: str) -> DataFrame:
+    """Append the rows of deliveries that are not done yet; returns this run's rows with ids and batch ids."""
+    spark = accepted.sparkSession
+    spark.catalog.refreshTable(ledger)
+    entries = (
+        spark.table(ledger).where(near).join(accepted.select("batch_id").distinct(), "batch_id", "left_semi")
+        .groupBy("batch_id", "run", "start_id").agg(F.max("done").alias("done")).checkpoint()
+    )
+    resumed = _resume(accepted, entries, run, readings_table, ledger)
+    fresh = accepted.join(entries.where("done").select("batch_id"), "batch_id", "left_anti")
+    for rows in resumed:
+        fresh = fresh.join(rows.select("batch_id").distinct(), "batch_id", "left_anti")
+    start = start_id(spark, readings_table, ledger)
+    numbered, n = _numbered(fresh, start)
+    if n:
+        planned = numbered.groupBy("batch_id").agg(
+            F.min(ID).alias("first_id"), F.max(ID).alias("last_id"), F.count(F.lit(1)).alias("rows")
+        ).withColumns({"start_id": F.lit(start).cast("bigint"), "run": F.lit(run)})
+        _note(planned, False, ledger)
+        _append_greatest_first(numbered, start + n, readings_table)
+        _note(planned, True, ledger)
+    for rows in resumed:
+        numbered = numbered.unionByName(rows)
+    return numbered
+
+
+def quarantine_new_rows(rejected: DataFrame, stored: DataFrame) -> DataFrame:
+    """Rejected rows that are not among the quarantined ones yet (NULL fields compare equal)."""
     same = [rejected[c].eqNullSafe(stored[c]) for c in QUARANTINE_COLUMNS]
     return rejected.join(stored, same, "left_anti").select(*QUARANTINE_COLUMNS)
 
@@ -153,39 +181,44 @@ def ingest_run(
 
     Returns the run's rows with their ids and batch ids, pinned in the
     session's checkpoint folder (empty when nothing was accepted). A run key
-    used again adds its new deliveries to those it had.
+    used again adds its new deliveries to those it had. Of the ledger and the
+    quarantine only the range of batch ids at hand is read.
     """
-    from meterflow.session import checkpoint_root
-
     spark = incoming.sparkSession
     checkpoint_root(spark)
-    accepted, rejected = contract.split_deliveries(incoming)
-
-    # Pinned first: the rows are computed from the table they are written to.
-    held = quarantine_new_rows(rejected.select(*QUARANTINE_COLUMNS), quarantine, run).checkpoint(eager=True)
-    _overwrite_run(held.withColumn("run", F.lit(run)), quarantine)
-
-    accepted = accepted.checkpoint(eager=True)
-    resumed = _resume(accepted, spark.table(ledger).select(*LEDGER_COLUMNS).checkpoint(), run, readings_table, ledger)
+    # Pinned first: every step must judge the same rows.
+    rows = contract.distinct_deliveries(incoming).drop("_copies").checkpoint(eager=True)
+    first, last, invalid = rows.agg(F.min("batch_id"), F.max("batch_id"), F.count("violation")).first()
+    near = F.col("batch_id").between(first, last) | F.col("batch_id").isNull()
+    accepted, rejected = contract.split_judged(rows) if invalid else (rows, None)
+    if rejected is not None:
+        spark.catalog.refreshTable(quarantine)
+        new = quarantine_new_rows(rejected, spark.table(quarantine).where(near))
+        new.withColumn("run", F.lit(run)).write.insertInto(quarantine)
+    return _append_deliveries(accepted, near, run, readings_table, ledger)
+
+
+def release_quarantined(
+    spark: SparkSession,
+    run: str,
+    path: str,
+    readings_table: str = tables.READINGS_TABLE,
+    ledger: str = LEDGER_TABLE,
+    quarantine: str = QUARANTINE_TABLE,
+) -> DataFrame:
+    """Append the valid rows of all quarantined deliveries and keep only the invalid ones in quarantine.
 
-    spark.catalog.refreshTable(ledger)
-    entries = spark.table(ledger).select(*LEDGER_COLUMNS).checkpoint()
-    fresh = accepted.join(entries.where("done").select("batch_id"), "batch_id", "left_anti")
-    start = start_id(spark, readings_table, ledger)
-    numbered = _numbered(fresh, start)
-    planned = numbered.groupBy("batch_id").agg(
-        F.min(ID).alias("first_id"), F.max(ID).alias("last_id"), F.count(F.lit(1)).alias("rows")
-    ).withColumns({"start_id": F.lit(start).cast("bigint"), "run": F.lit(run)}).checkpoint()
-    last = planned.agg(F.max("last_id")).first()[0]
-    if last is not None:
-        before = entries.where(F.col("done") & (F.col("run") == run))
-        for done in (False, True):
-            _overwrite_run(before.unionByName(planned.withColumn("done", F.lit(done))).select(*LEDGER_COLUMNS), ledger)
-            if not done:
-                _append_missing(numbered, start + 1, last, readings_table)
-    for rows in resumed:
-        numbered = numbered.unionByName(rows)
-    return numbered
+    The ledger notes the released deliveries as done, so a release that broke
+    off is finished by the next one, and a further release appends nothing.
+    The rest of the quarantine is written to the new folder ``path``, which the
+    table is switched to. Returns the appended rows.
+    """
+    checkpoint_root(spark)
+    spark.catalog.refreshTable(quarantine)
+    valid = spark.table(quarantine).where("violation is null").select(*QUARANTINE_COLUMNS).distinct().checkpoint()
+    released = _append_deliveries(valid, F.lit(True), run, readings_table, ledger).select(*ROW)
+    tables.rewrite_table(spark.table(quarantine).where("violation is not null"), quarantine, path)
+    return released
 
 
 def ingest_deliveries(
@@ -240,13 +273,58 @@ def rebuild_monthly_usage(
     readings_table: str = tables.READINGS_TABLE,
     usage_table: str = tables.USAGE_TABLE,
     usage_path: str | None = None,
+    hours_table: str | None = None,
 ) -> DataFrame:
-    """Replace the silver usage table with usage rebuilt from all stored readings."""
-    usage = continuity.monthly_continuous_usage(tables.scan_readings(spark, readings_table))
+    """Replace the silver usage table with usage rebuilt from all stored readings.
+
+    With ``hours_table`` the hourly summary is rebuilt first and usage is added up from it.
+    """
+    if hours_table:
+        usage = hourly.monthly_usage_from_hours(rebuild_hourly_usage(spark, readings_table, hours_table))
+    else:
+        usage = continuity.monthly_continuous_usage(tables.scan_readings(spark, readings_table))
     tables.replace_usage(usage, usage_table, usage_path)
     return tables.scan_usage(spark, usage_table)
 
 
+def rebuild_usage_version(
+    spark: SparkSession,
+    readings_table: str = tables.READINGS_TABLE,
+    versions_table: str = tables.VERSIONS_TABLE,
+    path: str | None = None,
+) -> int:
+    """Rebuild monthly usage as a new version, beside those that reports are reading; returns its number."""
+    spark.catalog.refreshTable(readings_table)
+    usage = continuity.monthly_continuous_usage(tables.scan_readings(spark, readings_table))
+    return tables.add_usage_version(usage, versions_table, path)
+
+
+def rebuild_hourly_usage(
+    spark: SparkSession, readings_table: str = tables.READINGS_TABLE, hours_table: str = tables.HOURS_TABLE
+) -> DataFrame:
+    """Replace the hourly summary with one of all stored readings."""
+    tables.replace_hours(hourly.hourly_usage(tables.scan_readings(spark, readings_table)), hours_table)
+    return tables.scan_hours(spark, hours_table)
+
+
+def refresh_hourly_usage(
+    new_rows: DataFrame, readings_table: str = tables.READINGS_TABLE, hours_table: str = tables.HOURS_TABLE
+) -> DataFrame:
+    """Bring the hourly summary up to date with ``new_rows``, already stored; returns the hours they change.
+
+    Only these hours are recomputed, from the readings of their days. Redoing it changes nothing.
+    """
+    spark = new_rows.sparkSession
+    checkpoint_root(spark)
+    hours = hourly.changed_hours(new_rows).checkpoint(eager=True)
+    recomputed = hourly.summary_of_hours(tables.scan_readings(spark, readings_table), hours)
+    dates = [r[0] for r in hours.select(F.to_date(hourly.HOUR)).distinct().collect()]
+    kept = tables.scan_hours(spark, hours_table, dates).join(hours, [NAME, hourly.HOUR], "left_anti")
+    merged = kept.select(*hourly.SUMMARY_COLUMNS).unionByName(recomputed)
+    tables.write_hours(merged.checkpoint(eager=True), hours_table)
+    return hours
+
+
 def report_latest_month(spark: SparkSession, usage_table: str = tables.USAGE_TABLE) -> DataFrame:
     """Silver rows of the latest month label; the month filter prunes partitions."""
     return continuity.latest_month_usage(tables.scan_usage(spark, usage_table))
@@ -257,21 +335,28 @@ def refresh_usage(
     new_rows: DataFrame,
     readings_table: str = tables.READINGS_TABLE,
     usage_table: str = tables.USAGE_TABLE,
+    hours_table: str | None = None,
 ) -> DataFrame:
-    """Upsert the silver months that ``new_rows`` (already stored, with ids) change.
+    """Upsert the silver months that ``new_rows`` (already stored) change.
 
-    Stored readings before the append are those with smaller ids. Affected
-    appliance-months are recomputed from bronze as it is now, merged with
-    the untouched rows of their months, pinned in the checkpoint folder and
-    written over just those month partitions. Redoing it changes nothing.
+    Affected appliance-months are merged with the untouched rows of their
+    months, pinned in the checkpoint folder and written over just those month
+    partitions. Redoing it changes nothing. With ``hours_table`` the hourly
+    summary is brought up to date and months are added up from it, so a late
+    reading costs a scan of its days; without, the whole months are read again.
     """
-    first_new = new_rows.agg(F.min(ID)).first()[0]
-    if first_new is None:
+    if new_rows.isEmpty():
         return tables.scan_usage(spark, usage_table)
-    stored = tables.scan_readings(spark, readings_table)
-    before = stored.where(F.col(ID) < F.lit(first_new))
-    months = refresh.months_to_refresh(before, new_rows).checkpoint(eager=True)
-    recomputed = refresh.usage_of_months(stored, months)
+    checkpoint_root(spark)
+    if hours_table:
+        hours = refresh_hourly_usage(new_rows, readings_table, hours_table)
+        months = hours.select(NAME, year_month(hourly.HOUR).alias("year_month")).distinct().checkpoint(eager=True)
+        labels = [r[0] for r in months.select("year_month").distinct().collect()]
+        summary = tables.scan_hours(spark, hours_table).where(in_months(F.col("hour_date").cast("timestamp_ntz"), labels))
+        recomputed = hourly.monthly_usage_from_hours(summary).join(months, [NAME, "year_month"], "left_semi")
+    else:
+        months = refresh.changed_months(new_rows).checkpoint(eager=True)
+        recomputed = refresh.usage_of_months(tables.scan_readings(spark, readings_table), months)
     merged = refresh.merge_usage(tables.scan_usage(spark, usage_table), recomputed, months)
     tables.write_usage_months(merged.checkpoint(eager=True), usage_table)
     return tables.scan_usage(spark, usage_table)
@@ -284,11 +369,12 @@ def ingest_and_refresh(
     usage_table: str = tables.USAGE_TABLE,
     ledger: str = LEDGER_TABLE,
     quarantine: str = QUARANTINE_TABLE,
+    hours_table: str | None = None,
 ) -> DataFrame:
     """Ingest deliveries, then upsert only the silver months they change."""
     spark = incoming.sparkSession
     new_rows = ingest_deliveries(incoming, run, readings_table, ledger, quarantine)
-    return refresh_usage(spark, new_rows, readings_table, usage_table)
+    return refresh_usage(spark, new_rows, readings_table, usage_table, hours_table)
 
 
 def ingest_rebuild_report(
@@ -332,10 +418,7 @@ def conflicting_watts(rows: DataFrame, readings_table: str = tables.READINGS_TAB
 
 def hourly_partials(rows: DataFrame) -> DataFrame:
     """Readings, watt sum and greatest watts per appliance and hour of reading time."""
-    hour = F.make_timestamp_ntz(
-        F.year(TS), F.month(TS), F.dayofmonth(TS), F.hour(TS), F.lit(0), F.lit(0)
-    )
-    return rows.groupBy(NAME, hour.alias("hour_start")).agg(
+    return rows.groupBy(NAME, hour_start(TS).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("readings"),
         F.sum(F.col(WATTS).cast("bigint")).alias("watts_sum"),
         F.max(WATTS).alias("max_watts"),

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterflow.operators import checks, continuity, households, learning, profiles, quality, renames, trends
+from meterflow.operators import checks, continuity, households, learning, matching, meters, profiles, quality, renames, trends
 from meterflow.operators import contract
 from meterflow.sources import files
 
@@ -283,6 +283,35 @@ def hourly_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return households.hourly_load_profile(files.readings(spark, data_dir), files.appliances(spark, data_dir))
 
 
+def concurrent_appliance_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    return households.concurrent_appliance_use(files.readings(spark, data_dir), files.appliances(spark, data_dir))
+
+
+# Meters.
+
+def meter_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status of every meter that has a rating, is registered or was retired."""
+    names = files.ratings(spark, data_dir).select("appliance_name").union(files.appliances(spark, data_dir).select("appliance_name"))
+    return meters.meter_status(
+        names, files.read_table(spark, data_dir, "retirements"), files.readings(spark, data_dir), files.read_table(spark, data_dir, "renames")
+    )
+
+
+def reconcile_counter_readouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return meters.reconcile_counter_readouts(
+        files.read_table(spark, data_dir, "readouts"), files.readings(spark, data_dir),
+        files.appliances(spark, data_dir), files.read_table(spark, data_dir, "renames"),
+    )
+
+
+def trace_faulty_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return meters.trace_faulty_deliveries(files.read_table(spark, data_dir, "deliveries"), files.incoming(spark, data_dir))
+
+
+def match_typed_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return matching.match_typed_names(files.read_table(spark, data_dir, "readouts"), files.appliances(spark, data_dir))
+
+
 # Learned models.
 
 def predict_appliance_kind(spark: SparkSession, data_dir: str) -> DataFrame:

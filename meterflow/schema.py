@@ -72,6 +72,11 @@ READINGS_DDL = (
 
 USAGE_DDL = "appliance_name STRING, year_month STRING, continuous_usage BIGINT"
 
+HOURS_DDL = (
+    "appliance_name STRING, hour_start TIMESTAMP_NTZ, readings BIGINT, first_reading TIMESTAMP_NTZ, "
+    "last_reading TIMESTAMP_NTZ, continuous_readings BIGINT, hour_date DATE"
+)
+
 STATEMENT_DDL = (
     "household_id BIGINT, usage_minutes BIGINT, energy_wh DOUBLE, cost DOUBLE, top_appliance STRING, year_month STRING"
 )

@@ -8,6 +8,7 @@ the months it changes.
 
 from __future__ import annotations
 
+import uuid
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from meterflow import schema
 BRONZE, SILVER = "bronze", "silver"
 READINGS_TABLE = f"{BRONZE}.readings"
 USAGE_TABLE = f"{SILVER}.monthly_usage"
+HOURS_TABLE = f"{SILVER}.hourly_usage"
+VERSIONS_TABLE = f"{SILVER}.monthly_usage_versions"
 READING_COLUMNS = [f.name for f in schema.READINGS.fields]
 USAGE_COLUMNS = [f.name for f in schema.USAGE.fields]
 
@@ -127,22 +130,103 @@ def write_usage_months(usage: DataFrame, table: str = USAGE_TABLE) -> None:
     overwrite_partitions(_typed_usage(usage), table)
 
 
+def ensure_hours_table(spark: SparkSession, table: str = HOURS_TABLE, path: str | None = None) -> str:
+    """Create the hourly usage summary, partitioned by date, if absent."""
+    ensure_namespaces(spark, BRONZE, table.split(".")[0])
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {table} ({schema.HOURS_DDL}) USING parquet PARTITIONED BY (hour_date){_location(path)}"
+    )
+    return table
+
+
+def scan_hours(spark: SparkSession, table: str = HOURS_TABLE, dates: list | None = None) -> DataFrame:
+    """The hourly summary, of some dates only when given."""
+    hours = spark.table(table)
+    return hours if dates is None else hours.where(F.col("hour_date").isin(dates))
+
+
+def _dated_hours(hours: DataFrame) -> DataFrame:
+    dated = hours.withColumn("hour_date", F.to_date("hour_start"))
+    return dated.select(*[c.split()[0] for c in schema.HOURS_DDL.split(", ")]).hint("rebalance", "hour_date")
+
+
+def replace_hours(hours: DataFrame, table: str = HOURS_TABLE) -> None:
+    """Replace the hourly summary in full."""
+    ensure_hours_table(hours.sparkSession, table)
+    with partition_overwrite(hours.sparkSession, "static"):
+        _dated_hours(hours).write.insertInto(table, overwrite=True)
+
+
+def write_hours(hours: DataFrame, table: str = HOURS_TABLE) -> None:
+    """Overwrite the summary of the dates present in ``hours``; other dates stay."""
+    overwrite_partitions(_dated_hours(hours), table)
+
+
+def table_location(spark: SparkSession, table: str) -> str:
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()[1]
+
+
+def add_usage_version(usage: DataFrame, table: str = VERSIONS_TABLE, path: str | None = None) -> int:
+    """Store ``usage`` as a new version beside the earlier ones and return its number, counted from 1.
+
+    A version is a partition that the catalog learns of only when its files are
+    complete. Readers meanwhile see the versions before it, and what a failed
+    write leaves behind is never seen. If two writers finish at once, the
+    second one fails and can try again.
+    """
+    spark = usage.sparkSession
+    ensure_namespaces(spark, table.split(".")[0])
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {table} ({schema.USAGE_DDL}, version INT) USING parquet PARTITIONED BY (version){_location(path)}"
+    )
+    folder = f"{table_location(spark, table)}/{uuid.uuid4().hex}"
+    # Files of few months each let a report of one month skip the others.
+    usage.select(*USAGE_COLUMNS).hint("rebalance", "year_month").write.parquet(folder)
+    version = (latest_usage_version(spark, table) or 0) + 1
+    spark.sql(f"ALTER TABLE {table} ADD PARTITION (version = {version}) LOCATION '{folder}'")
+    spark.catalog.refreshTable(table)
+    return version
+
+
+def latest_usage_version(spark: SparkSession, table: str = VERSIONS_TABLE) -> int | None:
+    """The newest complete version, from the catalog alone."""
+    return max((int(r[0].partition("=")[2]) for r in spark.sql(f"SHOW PARTITIONS {table}").collect()), default=None)
+
+
+def scan_usage_version(spark: SparkSession, table: str = VERSIONS_TABLE, version: int | None = None) -> DataFrame:
+    """Usage as of one version, by default the newest."""
+    return scan(spark, table).where(F.col("version") == F.lit(version or latest_usage_version(spark, table))).select(*USAGE_COLUMNS)
+
+
+def rewrite_table(rows: DataFrame, table: str, path: str) -> None:
+    """Write ``rows`` to the new folder ``path`` and switch an unpartitioned table to it.
+
+    The table is switched once the files are complete, so a failed run leaves
+    it as it was, and readers of the old files can finish. The old files are
+    left for the owner to remove. Files are about
+    ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` large.
+    """
+    rows.hint("rebalance").write.parquet(path)
+    _switch(rows.sparkSession, table, path)
+
+
+def _switch(spark: SparkSession, table: str, path: str) -> None:
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(table)
+
+
 def compact_table(spark: SparkSession, table: str, path: str) -> None:
-    """Rewrite a table's rows into fewer, larger files in the new folder ``path``.
+    """Rewrite a table's rows into fewer, larger files in the new folder ``path``; see :func:`rewrite_table`.
 
-    The table is switched to the new files once they are complete, so a failed
-    run leaves it as it was, and readers of the old files can finish. The old
-    files are left for the owner to remove. If rows were added meanwhile the
-    table is not switched and an error is raised; run it again then. Files are
-    about ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` large.
+    If rows were added meanwhile the table is not switched and an error is
+    raised; run it again then.
     """
     spark.catalog.refreshTable(table)
     spark.table(table).hint("rebalance").write.parquet(path)
     spark.catalog.refreshTable(table)
     if spark.table(table).count() != spark.read.parquet(path).count():
         raise RuntimeError(f"rows were added to {table} while it was compacted")
-    spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
-    spark.catalog.refreshTable(table)
+    _switch(spark, table, path)
 
 
 def replace_statement(statement: DataFrame, table: str, path: str | None = None) -> None:

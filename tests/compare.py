@@ -4,7 +4,7 @@ import datetime
 import decimal
 import math
 
-TABLES = ["readings", "incoming", "ratings", "schedules", "appliances", "tariffs", "renames"]
+TABLES = ["readings", "incoming", "ratings", "schedules", "appliances", "tariffs", "renames", "deliveries", "retirements", "readouts"]
 
 
 def duckdb_rows(data_dir: str, sql: str):
