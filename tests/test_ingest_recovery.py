@@ -85,3 +85,33 @@ def test_broken_off_append_is_finished(spark, names, monkeypatch, after, next_ru
     assert counts(stored(spark, names)) == {"old": 1, "other": 1, "a1": 3, "a2": 3, "a3": 3}
     done = spark.table(names["ledger"]).where("done").agg(F.sum("rows")).first()[0]
     assert done == 9
+
+
+def test_release_takes_valid_rows_of_rejected_deliveries_once(spark, names, scratch_dir):
+    bad = spark.createDataFrame([(7, ts("2024-01-02 00:00:00"), "a7", 99999, None)], schema.INCOMING)
+    mixed = delivery(spark, 7).union(bad)
+    assert ingest.ingest_deliveries(mixed.union(delivery(spark, 8)), "load", **names).count() == 3
+    for k in range(3):
+        released = ingest.release_quarantined(spark, f"release-{k}", f"{scratch_dir}/q{k}", **names)
+        assert released.count() == (3 if k == 0 else 0)
+        assert [r["power_consumption_val"] for r in ingest.quarantined(spark, names["quarantine"]).collect()] == [99999]
+        ingest.ingest_deliveries(mixed, f"again-{k}", **names)
+    assert counts(stored(spark, names)) == {"old": 1, "a7": 3, "a8": 3}
+
+
+def test_release_that_broke_off_is_finished(spark, names, scratch_dir, monkeypatch):
+    bad = spark.createDataFrame([(7, ts("2024-01-02 00:00:00"), None, 1, None)], schema.INCOMING)
+    ingest.ingest_deliveries(delivery(spark, 7).union(bad), "load", **names)
+    append, calls = tables.append_readings, []
+
+    def breaks_off(df, table):
+        calls.append(table)
+        append(df, table)
+        raise InterruptedError
+
+    monkeypatch.setattr(tables, "append_readings", breaks_off)
+    with pytest.raises(InterruptedError):
+        ingest.release_quarantined(spark, "release", f"{scratch_dir}/q1", **names)
+    monkeypatch.undo()
+    ingest.release_quarantined(spark, "next", f"{scratch_dir}/q2", **names)
+    assert counts(stored(spark, names)) == {"old": 1, "a7": 3}
