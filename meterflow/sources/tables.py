@@ -11,10 +11,11 @@ from __future__ import annotations
 import uuid
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow import schema
+from meterflow.functions.time import year_month
 
 BRONZE, SILVER = "bronze", "silver"
 READINGS_TABLE = f"{BRONZE}.readings"
@@ -215,14 +216,31 @@ def _switch(spark: SparkSession, table: str, path: str) -> None:
     spark.catalog.refreshTable(table)
 
 
-def compact_table(spark: SparkSession, table: str, path: str) -> None:
+def by_month_and_appliance() -> list[Column]:
+    """A layout for readings: each month apart, and within it each appliance's readings side by side in time.
+
+    Reports on one appliance read a few neighbouring row groups a month, and
+    reports on some months the files of these months. A busy appliance is
+    spread over several files.
+    """
+    return [year_month(schema.TS), F.col(schema.NAME), F.col(schema.TS)]
+
+
+def compact_table(spark: SparkSession, table: str, path: str, layout: list[Column] | None = None) -> None:
     """Rewrite a table's rows into fewer, larger files in the new folder ``path``; see :func:`rewrite_table`.
 
-    If rows were added meanwhile the table is not switched and an error is
-    raised; run it again then.
+    With ``layout`` the rows are sorted by these columns across all files, so
+    that scans which filter on them skip most of the table. If rows were added
+    meanwhile the table is not switched and an error is raised; run it again
+    then.
     """
     spark.catalog.refreshTable(table)
-    spark.table(table).hint("rebalance").write.parquet(path)
+    rows = spark.table(table)
+    if layout:
+        rows = rows.repartitionByRange(*layout).sortWithinPartitions(*layout)
+    else:
+        rows = rows.hint("rebalance")
+    rows.write.parquet(path)
     spark.catalog.refreshTable(table)
     if spark.table(table).count() != spark.read.parquet(path).count():
         raise RuntimeError(f"rows were added to {table} while it was compacted")

@@ -147,3 +147,24 @@ def test_conflicts_are_found_across_deliveries(spark, scratch_dir):
         tables.append_readings(rows, table)
         found.append([(r[0], sorted(r[2])) for r in ingest.conflicting_watts(rows, table).collect()])
     assert found == [[], [("a", [1, 4])], []]
+
+
+def test_layout_by_appliance_needs_fewer_files_for_a_report(spark, scratch_dir):
+    table = f"bronze.layout_{scratch_dir.rpartition('-')[2].lower()}"
+    tables.ensure_readings_table(spark, table, f"{scratch_dir}/mixed")
+    rows = readings_df(spark, [(k, f"n{k * 7 % 40:02}", k % 50, f"2024-0{k % 2 + 1}-{k % 28 + 1:02} 00:00:00") for k in range(2000)])
+    tables.append_readings(rows.repartition(8), table)
+
+    def files_read():
+        held = spark.table(table).groupBy(F.input_file_name()).agg(F.min("appliance_name").alias("a"), F.max("appliance_name").alias("b"))
+        return held.where("a <= 'n17' and b >= 'n17'").count(), held.count()
+
+    assert files_read() == (8, 8)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # several files although the table is small
+    try:
+        tables.compact_table(spark, table, f"{scratch_dir}/sorted", tables.by_month_and_appliance())
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    read, every = files_read()
+    assert every == 8 and read <= 4
+    assert rows_of(spark.table(table)) == rows_of(rows)
