@@ -10,7 +10,7 @@ a match counts only where enough of the aligned words are equal.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +27,12 @@ MASKS = (
 SPAN = 8
 MIN_WORDS = 13
 MIN_EQUAL = 0.8
-REACH = 64
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def masked_hashes(words: np.ndarray, mask: tuple[int, ...], number: int) -> np.ndarray:
-    """One hash for each window of ``SPAN`` words, of the words that the mask looks at."""
-    n = len(words) - SPAN + 1
+def masked_hashes(words: np.ndarray, mask: tuple[int, ...], number: int, span: int = SPAN) -> np.ndarray:
+    """One hash for each window of ``span`` words, of the words that the mask looks at."""
+    n = len(words) - span + 1
     h = np.full(max(n, 0), number + 1, np.uint64)
     for place in mask:
         h = (h ^ words[place : place + len(h)]) * ODD
@@ -41,23 +40,33 @@ def masked_hashes(words: np.ndarray, mask: tuple[int, ...], number: int) -> np.n
     return h
 
 
-def _windows(words: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _windows(words: np.ndarray, ends: np.ndarray, span: int = SPAN) -> tuple[np.ndarray, np.ndarray]:
     """For each window start over all texts: its text's number, and whether the window stays within it."""
     text = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
-    n = max(len(words) - SPAN + 1, 0)
-    return text[:n], text[:n] == text[SPAN - 1 :][:n]
+    n = max(len(words) - span + 1, 0)
+    return text[:n], text[:n] == text[span - 1 :][:n]
+
+
+def _patterns(short: Iterable[int]) -> list[tuple[tuple[int, ...], int, int]]:
+    """(mask, number, window size) of all masks, and of whole windows as long as the ``short`` items."""
+    masks = [(mask, number, SPAN) for number, mask in enumerate(MASKS)]
+    return masks + [(tuple(range(n)), len(MASKS) + n, n) for n in short]
 
 
 def _item_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words, ends = word_hashes(batch["text"])
-        text, inside = _windows(words, ends)
-        starts = np.concatenate([[0], ends[:-1]]) if len(ends) else ends
-        for number, mask in enumerate(MASKS):
-            keys, at = masked_hashes(words, mask, number)[inside], np.flatnonzero(inside)
+        sizes = np.diff(ends, prepend=0)
+        starts = ends - sizes
+        for mask, number, span in _patterns(range(1, SPAN)):
+            text, inside = _windows(words, ends, span)
+            if span < SPAN:
+                inside = inside & (sizes[text] == span)
+            keys, at = masked_hashes(words, mask, number, span)[inside], np.flatnonzero(inside)
             yield pa.RecordBatch.from_pydict({
                 "item": batch["item"].take(pa.array(text[at])),
                 "item_at": pa.array((at - starts[text[at]]).astype(np.int32)),
+                "span": pa.array(np.full(len(at), span, np.int32)),
                 "key": pa.array(keys.view(np.int64)),
             })
 
@@ -71,17 +80,19 @@ def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _document_hits(batches: Iterator[pa.RecordBatch], seen) -> Iterator[pa.RecordBatch]:
+def _document_hits(batches: Iterator[pa.RecordBatch], seen, short: list[int], reach: int) -> Iterator[pa.RecordBatch]:
     """Stretches of documents around windows whose hash may be a benchmark's.
 
-    Windows with no more than twice REACH words between them share a stretch.
+    ``reach`` is the length of the longest item, so a stretch holds all that can
+    be aligned with one. Windows with no more than twice as many words between
+    them share a stretch.
     """
     for batch in slices(batches, "text"):
         words, ends = word_hashes(batch["text"])
-        text, inside = _windows(words, ends)
+        text = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
         at, keys = [], []
-        for number, mask in enumerate(MASKS):
-            h = masked_hashes(words, mask, number)
+        for mask, number, span in _patterns(short):
+            h, (_, inside) = masked_hashes(words, mask, number, span), _windows(words, ends, span)
             hit = np.flatnonzero(inside & may_contain(seen.value, h))
             at.append(hit)
             keys.append(h[hit])
@@ -90,15 +101,15 @@ def _document_hits(batches: Iterator[pa.RecordBatch], seen) -> Iterator[pa.Recor
             continue
         order = np.argsort(at, kind="stable")
         at, keys = at[order], keys[order]
-        new = np.flatnonzero((np.diff(at) > 2 * REACH) | (np.diff(text[at]) > 0)) + 1
+        new = np.flatnonzero((np.diff(at) > 2 * reach) | (np.diff(text[at]) > 0)) + 1
         starts = np.concatenate([[0], ends[:-1]])
         out: dict[str, list] = {k: [] for k in ("row", "start", "words", "keys", "at")}
         for a, b in zip([0, *new.tolist()], [*new.tolist(), len(at)]):
             row = text[at[a]]
-            first = max(starts[row], at[a] - REACH)
+            first = max(starts[row], at[a] - reach)
             out["row"].append(row)
             out["start"].append(first - starts[row])
-            out["words"].append(words[first : min(ends[row], at[b - 1] + SPAN + REACH)].tobytes())
+            out["words"].append(words[first : min(ends[row], at[b - 1] + SPAN + reach)].tobytes())
             out["keys"].append(keys[a:b].view(np.int64))
             out["at"].append((at[a:b] - first).astype(np.int32))
         yield pa.RecordBatch.from_pydict({
@@ -158,14 +169,17 @@ def benchmark_overlaps(
 ) -> DataFrame:
     """Passages that documents share with benchmark items.
 
-    One row per document and item: doc_id, item, start_word, n_words and
-    n_equal of their longest common stretch. Words are compared in lower case
-    without punctuation. A stretch counts from 13 words, or the whole item if
-    that is shorter, with at least 80 percent of the aligned words equal.
+    Words are compared in lower case without punctuation. A stretch counts from
+    13 words, or the whole item if that is shorter, with at least 80 percent of
+    the aligned words equal. Items under eight words count where they stand
+    word for word. Of each item the longest such stretch is taken.
 
-    Null and empty texts overlap nothing. Items under eight words are too
-    short to tell a leak from chance and are not searched for. Repeated
-    documents and items are each reported. Other columns are ignored.
+    One row per document and passage: doc_id, start_word, n_words, n_equal,
+    n_items (items that share just this passage, say a common preamble) and
+    item, the smallest of them.
+
+    Null and empty texts overlap nothing. Rows that repeat a doc_id are
+    reported together. Other columns are ignored.
 
     The benchmark's hashes reach the tasks as a bit table of fixed size (8 MB);
     windows that pass it are joined exactly.
@@ -174,13 +188,15 @@ def benchmark_overlaps(
     checkpoint_root(spark)
     items = benchmark.select(F.col(item_column).alias("item"), "text").where("item is not null and text is not null")
     kind = items.schema["item"].dataType.simpleString()
-    keys = items.mapInArrow(_item_keys, f"item {kind}, item_at int, key bigint").checkpoint()
-
+    doc = documents.schema["doc_id"].dataType.simpleString()
+    keys = items.mapInArrow(_item_keys, f"item {kind}, item_at int, span int, key bigint").checkpoint()
+    reach = (keys.agg(F.max("item_at")).first()[0] or 0) + SPAN
+    short = sorted(r[0] for r in keys.where(F.col("span") < SPAN).select("span").distinct().collect())
     seen = spark.sparkContext.broadcast(key_table(keys))
 
     hits = documents.select("doc_id", "text").mapInArrow(
-        lambda batches: _document_hits(batches, seen),
-        f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, start bigint, words binary, keys array<bigint>, at array<int>",
+        lambda batches: _document_hits(batches, seen, short, reach),
+        f"doc_id {doc}, start bigint, words binary, keys array<bigint>, at array<int>",
     ).checkpoint().withColumn("stretch", F.monotonically_increasing_id())
     pairs = (
         hits.select("stretch", F.explode(F.arrays_zip("keys", "at")).alias("k"))
@@ -192,9 +208,11 @@ def benchmark_overlaps(
     words = items.mapInArrow(_item_words, f"item {kind}, item_words binary")
     aligned = pairs.join(hits.select("stretch", "doc_id", "start", "words"), "stretch").join(words, "item")
     found = aligned.select("doc_id", "item", "start", "words", "item_words", "shift").mapInArrow(
-        _verified, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, item {kind}, start_word bigint, n_words bigint, n_equal bigint"
+        _verified, f"doc_id {doc}, item {kind}, start_word bigint, n_words bigint, n_equal bigint"
     )
-    longest = F.max(F.struct("n_words", "n_equal", -F.col("start_word"))).alias("m")
-    return found.groupBy("doc_id", "item").agg(longest).select(
-        "doc_id", "item", (-F.col("m.col3")).alias("start_word"), "m.n_words", "m.n_equal"
+    longest = F.max(F.struct("n_words", "n_equal", (-F.col("start_word")).alias("before"))).alias("m")
+    return (
+        found.groupBy("doc_id", "item").agg(longest)
+        .groupBy("doc_id", (-F.col("m.before")).alias("start_word"), "m.n_words")
+        .agg(F.max("m.n_equal").alias("n_equal"), F.count(F.lit(1)).alias("n_items"), F.min("item").alias("item"))
     )

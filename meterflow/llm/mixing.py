@@ -8,7 +8,7 @@ shard's blocks are taken from the start of that line, which begins again when
 it ends.
 
 Only DataFrame operations are used. A source of any size is spread over shards
-of bounded size; what is ranked together is a row per source or per shard.
+of bounded size, and its shards are ranked by many tasks.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.llm.text_stats import count_words
+from meterflow.operators.contract import number_rows
 from meterflow.session import checkpoint_root
 
 SHARD_WORDS = 1 << 20
@@ -31,32 +32,40 @@ def _key(source: str) -> Column:
     return F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit(""))
 
 
+def _with_sums(rows: DataFrame, within: Sequence[str], sums: dict[str, Column]) -> DataFrame:
+    """Add sums over each group, taken in every task before they are shuffled."""
+    columns = [c.alias(name) for name, c in sums.items()]
+    if within:
+        return rows.join(rows.groupBy(*within).agg(*columns), list(within))
+    total = rows.agg(*columns).first()
+    return rows.withColumns({name: F.lit(total[name]).cast("double") for name in sums})
+
+
 def apportion(rows: DataFrame, votes: str, seats: str, key: str, within: Sequence[str] = ()) -> DataFrame:
     """Add ``won``: how many of ``seats`` each row gets, in proportion to ``votes``, per group ``within``.
 
     With n rows and s seats, a row's result lies between its ideal share times
     (1 - n/s) and times (1 + n/s), rounded. Seats below that range are certain,
     so only the quotients inside it are listed and ranked: about five a row.
-    Ties go by ``key``. A group without votes gets no seats.
+    They are numbered over range partitions, so a group of any size is ranked
+    by many tasks. Ties go by ``key``. A group without votes gets no seats.
     """
-    group = Window.partitionBy(*within)
     columns = rows.columns
     ideal = F.coalesce(F.try_divide(F.col(seats) * F.col(votes), F.col("_all")), F.lit(0.0))
     slack = F.coalesce(F.try_divide(F.col("_n"), F.col(seats)), F.lit(0.0))
     ranged = (
-        rows.withColumn("_all", F.sum(F.col(votes).cast("double")).over(group))
-        .withColumn("_n", F.count(F.lit(1)).over(group))
+        _with_sums(rows.checkpoint(), within, {"_all": F.sum(F.col(votes).cast("double")), "_n": F.count(F.lit(1))})
         .withColumn("_sure", F.greatest(F.floor(ideal * (1 - slack)) - 1, F.lit(0)))
         .withColumn("_most", F.ceil(ideal * (1 + slack)) + 1)
-        .withColumn("_open", F.col(seats) - F.sum("_sure").over(group))
-    )
-    quotients = ranged.withColumn("_k", F.explode(F.sequence(F.col("_sure") + 1, F.col("_most")))).withColumn(
-        "_quotient", F.col(votes) / (2 * F.col("_k") - 1)
     )
-    rank = F.row_number().over(group.orderBy(F.col("_quotient").desc(), key, "_k"))
-    won = F.when((F.col("_all") > 0) & (F.col("_quotient") > 0) & (rank <= F.col("_open")), 1).otherwise(0)
+    quotients = _with_sums(ranged, within, {"_certain": F.sum("_sure")}).withColumn(
+        "_k", F.explode(F.sequence(F.col("_sure") + 1, F.col("_most")))
+    ).withColumn("_quotient", F.col(votes) / (2 * F.col("_k") - 1))
+    ranked, _ = number_rows(quotients, 0, [*within, F.col("_quotient").desc(), key, "_k"])
+    rank = F.col("id") - F.col("_first") + 1
+    won = F.when((F.col("_all") > 0) & (F.col("_quotient") > 0) & (rank <= F.col(seats) - F.col("_certain")), 1).otherwise(0)
     return (
-        quotients.withColumn("_won", won)
+        _with_sums(ranked, within, {"_first": F.min("id")}).withColumn("_won", won)
         .groupBy(*within, key)
         .agg(*[F.first(c).alias(c) for c in columns if c not in (*within, key)], (F.first("_sure") + F.sum("_won")).alias("won"))
     )
@@ -110,11 +119,13 @@ def mix_sources(
     rows.
     """
     checkpoint_root(documents.sparkSession)
+    # Documents without an id are placed by their texts.
+    text_place = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
 
     def measured(columns: Sequence[str]) -> DataFrame:
         return documents.select(
             F.struct(*[F.col(c) for c in columns]).alias("_row"), F.col("source"), _key("source").alias("_source"),
-            F.xxhash64(F.lit(seed), "doc_id").alias("_place"), count_words(F.col("text")).alias("size"),
+            F.xxhash64(F.lit(seed), "doc_id", text_place).alias("_place"), count_words(F.col("text")).alias("size"),
         )
 
     sizes = measured(["doc_id"]).checkpoint()
@@ -125,7 +136,7 @@ def mix_sources(
     def sharded(rows: DataFrame) -> DataFrame:
         # Hashing again keeps the shard apart from the order within it.
         shard = F.pmod(F.xxhash64("_place"), F.coalesce("_shards", F.lit(1)))
-        return rows.join(F.broadcast(large), "_source", "left").withColumn("_shard", shard).drop("_shards")
+        return rows.join(large, "_source", "left").withColumn("_shard", shard).drop("_shards")
 
     shards = sharded(sizes).groupBy("_source", "_shard").agg(
         F.first("source").alias("source"), F.sum("size").alias("shard_size")

@@ -39,7 +39,7 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def is_held_out(doc_id: str = "doc_id") -> Column:
     """A third of the documents, by a hash of their id, is never learned from."""
-    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +90,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     files = warc.write_warc(read_table(spark, data_dir, "pages"), new_work_dir(spark, "warc"))
 
     def page(column: str) -> Column:
-        return F.try_element_at(F.split(column, ":"), F.lit(3)).cast("long")
+        return F.try_element_at(F.split(column, ":"), F.lit(3)).try_cast("long")
 
     return warc.read_warc(spark, files).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")

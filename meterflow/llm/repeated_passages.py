@@ -11,11 +11,13 @@ are told apart in groups:
    once has no repeating window. A content seen twice repeats as a whole.
 3. Only what is left undecided, runs with equal anchors but unequal contents, is
    cut into stretches of eight windows and then into single windows, each
-   counted the same way.
+   counted the same way. One place stands for all copies of a content, and is
+   joined to its own document.
 
 Every step is a count by hash, combined before it is shuffled, so a passage
 that a third of all documents share is no burden to any one task. Texts are
-read where they lie; only hashes move until the last step.
+stored once, bucketed by row, so that what is found out about a document comes
+to its text and not the other way round.
 """
 
 from __future__ import annotations
@@ -29,12 +31,15 @@ from pyspark.sql import functions as F
 
 from meterflow.llm.batches import ranges, slices
 from meterflow.llm.keytable import key_table, may_contain
-from meterflow.session import checkpoint_root
+from meterflow.session import checkpoint_root, new_work_dir
 
 LENGTH = 400
 ANCHOR = 100
 STRETCH = 8
 LEVELS = 3
+#: What tells rows apart: a hash of their id and text, and the size of the text.
+ROW = ["row", "n_bytes"]
+BUCKET_BYTES = 128 << 20
 #: Longer texts are read in overlapping parts of this many windows.
 PART = 1 << 20
 BASE = 0x9E3779B97F4A7C15
@@ -96,7 +101,7 @@ def _levels(data: np.ndarray, row: int, length: int, undecided: list[np.ndarray]
     """(group, content, place, first, last) of the stretches of each level.
 
     Level 0 has every run. Each further level cuts up those stretches of the
-    level before whose place is in its ``undecided`` table. With ``last_only``
+    level before whose places are listed as ``undecided``. With ``last_only``
     only the deepest level is given.
     """
     text = _Text(data)
@@ -105,7 +110,9 @@ def _levels(data: np.ndarray, row: int, length: int, undecided: list[np.ndarray]
         if level == 0:
             group = text.hashes(anchor, anchor + ANCHOR)
         else:
-            chosen = may_contain(undecided[level - 1], place)
+            chosen = np.isin(place, undecided[level - 1])
+            if not chosen.any():
+                return
             first, last, anchor = first[chosen], last[chosen], anchor[chosen]
             size = STRETCH if level == 1 else 1
             # Borders lie at fixed distances from the anchor, so they agree between texts.
@@ -136,27 +143,34 @@ def _parts(batches: Iterator[pa.RecordBatch], length: int):
         yield batch, found
 
 
-def _stretches(batches: Iterator[pa.RecordBatch], length: int, tables) -> Iterator[pa.RecordBatch]:
-    """group, content and place of every stretch of the deepest level."""
-    undecided = [t.value for t in tables]
-    for _, found in _parts(batches, length):
-        out = [
-            next(_levels(data, row, length, undecided, True))[:3]
-            for row, _, _, data in found
-        ]
+def _undecided(batch: pa.RecordBatch, k: int, levels: int) -> list[np.ndarray]:
+    """Places in a document that are still undecided, per level."""
+    lists = (batch[f"undecided_{level}"][k].values for level in range(levels))
+    return [np.zeros(0, np.uint64) if x is None else x.to_numpy().view(np.uint64) for x in lists]
+
+
+def _stretches(batches: Iterator[pa.RecordBatch], length: int, level: int) -> Iterator[pa.RecordBatch]:
+    """group, content and place of every stretch of a level, with the row it lies in."""
+    for batch, found in _parts(batches, length):
+        out, rows = [], []
+        for row, k, _, data in found:
+            for group, content, place, _, _ in _levels(data, row, length, _undecided(batch, k, level), True):
+                out.append((group, content, place))
+                rows.append(np.full(len(group), k))
         if out:
+            rows = pa.array(np.concatenate(rows))
+            columns = [pa.array(np.concatenate(c).view(np.int64)) for c in zip(*out)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(c).view(np.int64)) for c in zip(*out)], ["group", "content", "place"]
+                [*columns, batch["row"].take(rows), batch["n_bytes"].take(rows)], ["group", "content", "place", "row", "n_bytes"]
             )
 
 
-def _repeats(batches: Iterator[pa.RecordBatch], length: int, tables, repeated) -> Iterator[pa.RecordBatch]:
+def _repeats(batches: Iterator[pa.RecordBatch], length: int, repeated) -> Iterator[pa.RecordBatch]:
     """Stretches of all levels whose content may repeat, with the bytes they cover."""
-    undecided = [t.value for t in tables]
     for batch, found in _parts(batches, length):
         out = []
         for row, k, offset, data in found:
-            for group, content, _, first, last in _levels(data, row, length, undecided, False):
+            for group, content, _, first, last in _levels(data, row, length, _undecided(batch, k, LEVELS - 1), False):
                 hit = may_contain(repeated.value, content)
                 n = int(hit.sum())
                 out.append((np.full(n, k), group[hit], content[hit], first[hit] + offset, last[hit] + offset + length))
@@ -194,6 +208,21 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         })
 
 
+def _stored_by_row(texts: DataFrame) -> DataFrame:
+    """The texts as stored once in buckets by row, which joins on ``ROW`` read without moving them again."""
+    spark = texts.sparkSession
+    folder = new_work_dir(spark, "texts-by-row")
+    size = texts.agg(F.sum("n_bytes")).first()[0] or 0
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    buckets = min(most, max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_BYTES))
+    name = f"texts_by_row_{folder.rpartition('/')[2]}"
+    texts.repartition(buckets, *ROW).write.bucketBy(buckets, *ROW).option("path", folder).saveAsTable(name)
+    stored = spark.table(name)
+    # The frame keeps the buckets in mind; the catalog need not keep the name, and the files stay.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def remove_repeated_passages(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     """Each document without the bytes that lie in a repeated string of ``length`` bytes.
 
@@ -209,37 +238,44 @@ def remove_repeated_passages(documents: DataFrame, length: int = LENGTH) -> Data
         raise ValueError("length must be over 200 and at most 2000")
     spark = documents.sparkSession
     checkpoint_root(spark)
-    texts = documents.select(
+    texts = _stored_by_row(documents.select(
         "doc_id", "text", F.xxhash64("doc_id", "text").alias("row"),
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-    )
-    tables, repeated = [], None
+    ))
+    read = texts.where(F.col("n_bytes") >= length).select("text", *ROW)
+    undecided, repeated = None, None
     for level in range(LEVELS):
-        stretches = texts.select("text", "row").mapInArrow(
-            lambda batches, tables=tuple(tables): _stretches(batches, length, tables),
-            "group bigint, content bigint, place bigint",
+        # From the second level on only documents with something undecided are read.
+        source = read if level == 0 else read.join(
+            undecided.where(F.col(f"undecided_{level - 1}").isNotNull()).hint("shuffle_hash"), ROW
+        )
+        stretches = source.mapInArrow(
+            lambda batches, level=level: _stretches(batches, length, level), "group bigint, content bigint, place bigint, row bigint, n_bytes bigint"
         )
-        contents = stretches.groupBy("group", "content").agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("place"))
-        contents = contents.checkpoint()
+        contents = stretches.groupBy("group", "content").agg(
+            F.count(F.lit(1)).alias("n"), F.min(F.struct("place", *ROW)).alias("at")
+        ).checkpoint()
         twice = contents.where("n > 1").select("group", "content")
         repeated = twice if repeated is None else repeated.union(twice)
         if level < LEVELS - 1:
             mixed = contents.groupBy("group").agg(
                 F.count(F.lit(1)).alias("k"), F.min("n").alias("least")
             ).where("k > 1 and least = 1").select("group")
-            tables.append(spark.sparkContext.broadcast(key_table(contents.join(mixed, "group"), "place")))
+            places = contents.join(mixed, "group").select("at.*").groupBy(*ROW).agg(F.collect_list("place").alias(f"undecided_{level}"))
+            undecided = (places if undecided is None else undecided.join(places, ROW, "left")).checkpoint()
 
+    # The table spares rows that cannot repeat; were it full, each run would send one.
     seen = spark.sparkContext.broadcast(key_table(repeated, "content"))
     covered = (
-        texts.select("text", "row", "n_bytes")
+        read.join(undecided.hint("shuffle_hash"), ROW, "left")
         .mapInArrow(
-            lambda batches: _repeats(batches, length, tables, seen),
+            lambda batches: _repeats(batches, length, seen),
             "row bigint, n_bytes bigint, group bigint, content bigint, start bigint, end bigint",
         )
         .join(repeated, ["group", "content"], "left_semi")
-        .groupBy("row", "n_bytes").agg(F.collect_set(F.struct("start", "end")).alias("covered"))
+        .groupBy(*ROW).agg(F.collect_set(F.struct("start", "end")).alias("covered"))
     )
-    return texts.join(covered, ["row", "n_bytes"], "left").select("doc_id", "text", "n_bytes", "covered").mapInArrow(
+    return texts.join(covered.hint("shuffle_hash"), ROW, "left").select("doc_id", "text", "n_bytes", "covered").mapInArrow(
         _cut,
         f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, n_bytes bigint, "
         "removed array<struct<start: bigint, end: bigint>>, kept binary",

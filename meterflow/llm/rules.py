@@ -104,14 +104,13 @@ def learn_rules(
     labelled: DataFrame,
     features: tuple[str, ...] = FEATURES,
     bins: int = 24,
-    max_thresholds: int = 4,
     min_precision: float = 0.95,
     min_covered: int = 5,
 ) -> list[Rule]:
     """Learn rules for poor documents from ``labelled`` (doc_id, good, the features).
 
     Two thirds of the rows, by a hash of doc_id, grow rules; the rest prune
-    them. Learning ends when a pruned rule marks fewer than ``min_covered``
+    them. A rule grows as long as a further threshold gains information. Learning ends when a pruned rule marks fewer than ``min_covered``
     poor rows of the pruning part, or less than ``min_precision`` of what it
     marks there is poor. Rows with a null label are left out. Without rows of
     both classes there is nothing to tell apart and the list is empty.
@@ -151,7 +150,7 @@ def learn_rules(
         p0, n0 = totals(rest.where("_grow"))
         if p0 == 0 or n0 == 0:
             break
-        while n0 and len(grown) < max_thresholds:
+        while n0:
             found = _candidates(rest.where(F.col("_grow") & met(grown)), cuts)
             best = max(found, key=lambda t: (_gain(*found[t], p0, n0), -found[t][1], str(t)), default=None)
             if best is None or _gain(*found[best], p0, n0) <= 0:

@@ -16,20 +16,31 @@ SCHEME = r"^(?:[a-z][a-z0-9+.\-]*:)?//"
 
 def normalized(address: Column) -> Column:
     """Host and path in comparable form: no scheme, user, port, query, fragment or closing slash; the host in lower case."""
-    bare = F.regexp_replace(F.regexp_replace(F.trim(address), f"(?i){SCHEME}", ""), "[?#].*$", "")
-    host = F.regexp_replace(F.regexp_replace(F.lower(F.substring_index(bare, "/", 1)), "^.*@", ""), r"\.?(:\d*)?$", "")
-    path = F.regexp_replace(F.regexp_extract(bare, "/.*$", 0), "/+$", "")
-    return F.concat(host, path)
+    bare = F.regexp_replace(F.regexp_replace(F.trim(address), f"(?i){SCHEME}", ""), "(?s)[?#].*", "")
+    host = F.substring_index(F.lower(F.substring_index(bare, "/", 1)), "@", -1)
+    path = F.rtrim(F.substr(bare, F.length(F.substring_index(bare, "/", 1)) + 1), F.lit("/"))
+    return F.concat(F.regexp_replace(host, r"\.?(:\d*)?$", ""), path)
 
 
-def lookups(address: Column) -> Column:
-    """All entries that cover a normalized address: the host with each leading part of its path, and each parent domain."""
-    host = F.substring_index(address, "/", 1)
-    labels, parts = F.split(host, r"\."), F.split(address, "/")
+def _labels(address: Column) -> Column:
+    return F.split(F.substring_index(address, "/", 1), r"\.")
+
+
+def lookups(address: Column, most_parts: int, most_labels: int) -> Column:
+    """All entries that may cover a normalized address: the host with each leading part of its path, and each parent domain.
+
+    No entry has more than ``most_parts`` parts between slashes or
+    ``most_labels`` labels in its host, so longer ones are not built, however
+    long the address.
+    """
+    parts = F.split(address, "/", most_parts + 1)
+    paths = F.transform(
+        F.sequence(F.lit(1), F.least(F.size(parts), F.lit(most_parts))), lambda i: F.array_join(F.slice(parts, 1, i), "/")
+    )
+    labels = _labels(address)
     domains = F.transform(
-        F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")
+        F.sequence(F.lit(1), F.least(F.size(labels), F.lit(most_labels))), lambda i: F.array_join(F.slice(labels, -i, i), ".")
     )
-    paths = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda i: F.array_join(F.slice(parts, 1, i), "/"))
     return F.array_distinct(F.concat(paths, domains))
 
 
@@ -63,13 +74,15 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     and equal captures are looked up once.
     """
     captures = captures.select("page_id", "url", "fetched_at")
+    listed = validity_intervals(entries)
+    parts, labels = listed.agg(F.max(F.size(F.split("address", "/"))), F.max(F.size(_labels(F.col("address"))))).first()
     distinct = captures.where("url is not null and fetched_at is not null").select("url", "fetched_at").distinct()
-    wanted = distinct.withColumn("address", F.explode(lookups(normalized(F.col("url"))))).withColumn(
+    wanted = distinct.withColumn("address", F.explode(lookups(normalized(F.col("url")), parts or 1, labels or 1))).withColumn(
         "year", F.year("fetched_at")
     )
     latest = distinct.agg(F.max(F.year("fetched_at"))).first()[0] or 0
     last_year = F.least(F.coalesce(F.year(F.date_sub("valid_to", 1)), F.lit(latest)), F.lit(latest))
-    intervals = validity_intervals(entries).where(F.year("valid_from") <= latest).withColumn(
+    intervals = listed.where(F.year("valid_from") <= latest).withColumn(
         "year", F.explode(F.sequence(F.year("valid_from"), last_year))
     )
     day = F.to_date("fetched_at")

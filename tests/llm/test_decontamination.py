@@ -78,3 +78,59 @@ def test_exact_and_altered_passages_are_found_and_clean_ones_left(spark):
     assert (first["start_word"], first["n_words"], first["n_equal"]) == (30, 40, 40)
     assert dc.benchmark_overlaps(docs.where("false"), benchmark).count() == 0
     assert dc.benchmark_overlaps(docs, benchmark.where("false")).count() == 0
+
+
+def by_hand(docs, items):
+    """Longest stretch for every document and item, from all ways to lay one beside the other."""
+    found = {}
+    for d, text in docs:
+        for i, item in items:
+            a, b = text.lower().split(), item.lower().split()
+            best = 0
+            for shift in range(1 - len(b), len(a)):
+                equal = [0 <= k + shift < len(a) and a[k + shift] == w for k, w in enumerate(b)]
+                best = max([best] + [
+                    y - x for x in range(len(b)) for y in range(x + 1, len(b) + 1)
+                    if equal[x] and equal[y - 1] and sum(equal[x:y]) >= 0.8 * (y - x) - 1e-9 and 0 <= x + shift and y + shift <= len(a)
+                ])
+            if best >= min(dc.MIN_WORDS, len(b)) and (len(b) >= dc.SPAN or f" {' '.join(b)} " in f" {' '.join(a)} "):
+                found[d, i] = best
+    return found
+
+
+def test_operator_equals_comparing_everything(spark):
+    rng = random.Random(10)
+    items = [(k, sentence(rng, n, 60)) for k, n in enumerate((20, 16, 13, 9, 5, 2, 45))]
+    docs = []
+    for k in range(60):
+        words = rng.choice(items)[1].split()
+        a = rng.randrange(0, max(1, len(words) - 12))
+        words = words[a : a + rng.randrange(10, 46)]
+        for _ in range(rng.randrange(0, 5)):
+            words[rng.randrange(len(words))] = "other"
+        docs.append((k, " ".join([sentence(rng, rng.randrange(0, 9), 60), *words, sentence(rng, rng.randrange(0, 9), 60)])))
+    want = by_hand(docs, items)
+    # One item at a time, so that none is hidden behind another with the same passage.
+    for item in items:
+        rows = dc.benchmark_overlaps(documents(spark, docs), spark.createDataFrame([item], "item_id long, text string")).collect()
+        assert {(r["doc_id"], r["item"]): r["n_words"] for r in rows} == {k: n for k, n in want.items() if k[1] == item[0]}
+
+
+def test_long_overlaps_are_reported_whole(spark):
+    rng = random.Random(1)
+    words = sentence(rng, 371).split()
+    item = " ".join(words)
+    for k in range(2, 368, 5):
+        words[k] = "changed"
+    docs = documents(spark, [f"{sentence(rng, 90)} {' '.join(words)} {sentence(rng, 90)}"])
+    row = dc.benchmark_overlaps(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).first()
+    assert (row["start_word"], row["n_words"], row["n_equal"]) == (90, 371, 371 - len(range(2, 368, 5)))
+
+
+def test_shared_preamble_gives_one_row_a_document(spark):
+    rng = random.Random(2)
+    preamble = sentence(rng, 15)
+    items = [(k, f"{preamble} x{k} {sentence(rng, 20)}") for k in range(40)]
+    docs = documents(spark, [f"{sentence(rng, 20)} y {preamble} z {sentence(rng, 20)}" for _ in range(40)])
+    rows = dc.benchmark_overlaps(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert len(rows) == 40 and {(r["n_words"], r["n_items"], r["item"]) for r in rows} == {(15, 40, 0)}

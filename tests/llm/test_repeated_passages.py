@@ -3,6 +3,7 @@ from collections import Counter
 
 import pytest
 
+from meterflow.llm import keytable
 from meterflow.llm import repeated_passages as rp
 from tests.llm.texts import ODD, documents, with_clashing_columns
 
@@ -54,3 +55,23 @@ def test_empty_table_and_bad_length(spark):
     assert rp.remove_repeated_passages(docs.where("false")).count() == 0
     with pytest.raises(ValueError):
         rp.remove_repeated_passages(docs, length=100)
+
+
+def test_full_key_table_cuts_up_no_more_than_before(spark, monkeypatch):
+    # With 64 bits for all keys, every content may be among the repeated ones.
+    rng = random.Random(3)
+    shared = "".join(rng.choices("abcdefgh ", k=600))
+    rows = [(k, "".join(rng.choices("abcdefgh ", k=900)) + shared[k % 3 * 50 :]) for k in range(30)]
+    def run():
+        cut = rp.remove_repeated_passages(documents(spark, rows)).collect()
+        return Counter((r["doc_id"], r["n_bytes"], tuple(map(tuple, r["removed"])), bytes(r["kept"])) for r in cut)
+
+    assert run() == by_hand(rows, 400)
+    monkeypatch.setattr(keytable, "BITS", 6)
+    assert run() == by_hand(rows, 400)
+
+
+def test_texts_are_moved_once(spark):
+    cut = rp.remove_repeated_passages(documents(spark, ["a" * 500, "b" * 500]))
+    plan = cut._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan or "SelectedBucketsCount" in plan

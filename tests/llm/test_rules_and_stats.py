@@ -76,3 +76,12 @@ def test_base_rules_alone_without_labels_or_rows(spark):
     odd = rules.judge_documents(documents(spark, ODD), none).select("base_failed", "kept").collect()
     assert len(odd) == len(ODD) and all(r["base_failed"] and not r["kept"] for r in odd)
     assert rules.judge_documents(docs.where("false"), labels).count() == 0
+
+
+def test_rules_grow_as_long_as_they_gain(spark):
+    # Poor are only rows that are high in all five measures.
+    names = tuple("abcde")
+    rows = [(k, (k // 40) % 32 != 31, *[float(k // 40 >> b & 1) for b in range(5)]) for k in range(40 * 32)]
+    labelled = spark.createDataFrame(rows, "doc_id long, good boolean, " + ", ".join(f"{n} double" for n in names))
+    found = rules.learn_rules(labelled, names)
+    assert [sorted(t.feature for t in rule.thresholds) for rule in found] == [list(names)]

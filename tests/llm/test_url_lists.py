@@ -1,3 +1,4 @@
+import time
 from datetime import date, datetime
 
 from meterflow.llm import url_lists
@@ -39,3 +40,14 @@ def test_runs_no_python(spark):
     captures = spark.createDataFrame([(1, "http://x.example", datetime(2022, 1, 1))], "page_id long, url string, fetched_at timestamp_ntz")
     plan = url_lists.filter_captures(captures, entries)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan
+
+
+def test_very_long_addresses_are_looked_up_quickly(spark):
+    entries = spark.createDataFrame([("a", "x.example/a/b", date(2021, 1, 1), True), ("a", "deep.example", date(2021, 1, 1), True)],
+                                    "list string, address string, dated date, blocked boolean")
+    urls = ["http://x.example/a/b/" + "c/" * 500_000, "http://x.example/" + "/" * 1_000_000 + "q", "http://" + "s." * 500_000 + "deep.example/",
+            "http://x.example/a?" + "?" * 1_000_000 + "\n", "http://x.example/a/b" + "/" * 1_000_000]
+    captures = spark.createDataFrame([(k, u, datetime(2022, 1, 1)) for k, u in enumerate(urls)], "page_id long, url string, fetched_at timestamp_ntz")
+    begun = time.time()
+    got = dict(url_lists.filter_captures(captures, entries).select("page_id", "blocked").collect())
+    assert got == {0: True, 1: False, 2: True, 3: False, 4: True} and time.time() - begun < 20
