@@ -25,6 +25,7 @@ from meterflow.session import checkpoint_root
 SHARD_WORDS = 1 << 20
 BLOCK_WORDS = 32
 MAX_REPEATS = 3
+BROADCAST_SOURCES = 100_000
 
 
 def _key(source: str) -> Column:
@@ -131,7 +132,10 @@ def mix_sources(
     sizes = measured(["doc_id"]).checkpoint()
     total = sizes.agg(F.sum("size")).first()[0] or 0
     # Sources of several shards: at most one row for every ``shard_words`` words of the corpus.
-    large = sizes.groupBy("_source").agg(F.ceil(F.sum("size") / shard_words).alias("_shards")).where("_shards > 1")
+    large = sizes.groupBy("_source").agg(F.ceil(F.sum("size") / shard_words).alias("_shards")).where("_shards > 1").checkpoint()
+    # Handed to every task while they are few, so that rows of a large source stay spread.
+    if large.count() <= BROADCAST_SOURCES:
+        large = F.broadcast(large)
 
     def sharded(rows: DataFrame) -> DataFrame:
         # Hashing again keeps the shard apart from the order within it.
