@@ -171,7 +171,8 @@ def usage_by_slot(
     last_reading and continuous_readings. Only the first reading of a slot has
     its predecessor in another slot, and that is the last reading of the slot
     before. So readings are shuffled once, by series and slot, and the rest
-    works on one row a slot. ``slot_minutes`` must divide a day.
+    works on one row a slot. Readings without a time belong to no slot.
+    ``slot_minutes`` must divide a day.
     """
     if 1440 % slot_minutes:
         raise ValueError("slot_minutes must divide a day")
@@ -179,7 +180,7 @@ def usage_by_slot(
     in_slot = Window.partitionBy(*keys, _SLOT).orderBy(TS)
     earlier = Window.partitionBy(*keys).orderBy(_SLOT)
     slots = (
-        readings.select(*keys, TS, slot_index(TS, slot_minutes).alias(_SLOT))
+        readings.where(F.col(TS).isNotNull()).select(*keys, TS, slot_index(TS, slot_minutes).alias(_SLOT))
         .withColumn("_continues", continuity(F.lag(TS).over(in_slot), max_gap))
         .groupBy(*keys, _SLOT)
         .agg(
