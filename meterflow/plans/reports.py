@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterflow.operators import checks, continuity, households, learning, matching, meters, profiles, quality, renames, trends
+from meterflow.operators import checks, continuity, households, keys, learning, matching, meters, profiles, quality, renames, trends
 from meterflow.operators import contract
 from meterflow.sources import files
 
@@ -166,6 +166,11 @@ def find_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.find_key_violations(files.readings(spark, data_dir))
 
 
+def key_violations_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same as find_key_violations, shuffling only the keys of files whose ranges overlap."""
+    return keys.key_violations_by_file(files.readings(spark, data_dir))
+
+
 def audit_stored_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.audit_stored_readings(files.readings(spark, data_dir))
 
