@@ -1,11 +1,10 @@
 """Registered appliances behind hand-typed, perhaps misspelt names.
 
-Names are compared in folded form by edit distance. To find all registered
-names within ``MAX_EDITS`` of a typed one without comparing every pair, each
-registered name is cut into one part more than edits are allowed. However the
-edits fall, one part stays whole, and it lies in the typed name at most
-``MAX_EDITS`` places from where it was. So names meet over shared parts, and
-only those that meet are compared.
+Names are compared in folded form by edit distance. Two names within two edits
+of each other become equal when up to two characters are deleted from each. So
+every name is shortened in all these ways and names meet over the shortened
+forms. Names that only share common words do not meet, however many there are,
+and what a name costs does not depend on the number of others.
 """
 
 from __future__ import annotations
@@ -19,32 +18,18 @@ from meterflow.schema import NAME
 MAX_EDITS = 2
 
 
-def _begins(length: Column, part: Column, parts: int) -> Column:
-    """Where a part of a name of ``length`` characters begins, counted from 0."""
-    return F.floor(length * part / parts).cast("int")
+def shortened(name: Column, most: int) -> Column:
+    """All strings that deleting up to ``most`` characters from a name can give."""
 
+    def one_less(text: Column) -> Column:
+        places = F.when(F.length(text) > 0, F.sequence(F.lit(1), F.length(text))).otherwise(F.array().cast("array<int>"))
+        return F.transform(places, lambda i: F.concat(F.substr(text, F.lit(1), i - 1), F.substr(text, i + 1)))
 
-def _parts(name: str, max_edits: int) -> Column:
-    """The parts of a registered name: (length of the name, number of the part, its text)."""
-    n, k = F.length(name), max_edits + 1
-    return F.transform(F.sequence(F.lit(0), F.lit(max_edits)), lambda i: F.struct(
-        n.alias("length"), i.alias("part"), F.substr(F.col(name), _begins(n, i, k) + 1, _begins(n, i + 1, k) - _begins(n, i, k)).alias("text"),
-    ))
-
-
-def _possible_parts(typed: DataFrame, name: str, max_edits: int) -> DataFrame:
-    """All parts of registered names that could lie unchanged in a typed one."""
-    n, k = F.length(name), max_edits + 1
-    lengths = F.sequence(F.greatest(n - max_edits, F.lit(0)), n + max_edits)
-    begin, end = _begins(F.col("length"), F.col("part"), k), _begins(F.col("length"), F.col("part") + 1, k)
-    last = F.least(begin + max_edits, n - (end - begin))
-    first = F.greatest(begin - max_edits, F.lit(0))
-    return (
-        typed.select(name, F.explode(lengths).alias("length"))
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(max_edits))))
-        .withColumn("at", F.explode(F.when(first <= last, F.sequence(first, last))))
-        .select(name, "length", "part", F.substr(F.col(name), F.col("at") + 1, end - begin).alias("text")).distinct()
-    )
+    found = shorter = F.array(name)
+    for _ in range(most):
+        shorter = F.array_distinct(F.flatten(F.transform(shorter, one_less)))
+        found = F.concat(found, shorter)
+    return found
 
 
 def match_names(typed: DataFrame, registered: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
@@ -61,10 +46,15 @@ def match_names(typed: DataFrame, registered: DataFrame, max_edits: int = MAX_ED
         registered.toDF("name").where("name is not null").groupBy(fold_name("name").alias("_known"))
         .agg(F.collect_set("name").alias("_names"))
     )
-    parts = known.select("_known", F.inline(_parts("_known", max_edits)))
-    wanted = _possible_parts(typed.select("_typed").where("_typed is not null").distinct(), "_typed", max_edits)
+
+    def forms(names: DataFrame, column: str) -> DataFrame:
+        return names.select(column, F.explode(shortened(F.col(column), max_edits)).alias("_text")).select(
+            column, F.xxhash64("_text").alias("_form")
+        )
+
+    wanted = forms(typed.select("_typed").where("_typed is not null").distinct(), "_typed")
     near = (
-        wanted.join(parts, ["length", "part", "text"]).select("_typed", "_known").distinct()
+        wanted.join(forms(known, "_known"), "_form").select("_typed", "_known").distinct()
         .withColumn("distance", F.levenshtein("_typed", "_known", max_edits)).where("distance >= 0")
         .join(known, "_known")
     )
