@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import re
-from itertools import chain, repeat
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ BEFORE_BLANK = re.compile(r"(?<=\S)(?= )")
 PLAIN = r"^ ?[^\s\x0b\x1c-\x1f\x{85}\p{Z}]+$"
 GROUP = 512
 CUT = "\x00"
-MOST_PIECES = 350_000
+MOST_PIECES = 700_000
 #: Bytes of text to encode at a time: a task holds some forty times as much in arrays.
 ENCODED_BYTES = 4 << 20
 
@@ -56,7 +56,7 @@ class PieceEncoder:
             words.get("type") == "ByteLevel" and words.get("use_regex", True) and not words.get("add_prefix_space")
             and kind.get("normalizer") is None and kind.get("post_processor") is None
         )
-        self.known: dict[str, int] = {}
+        self.known = pa.array([], pa.string())
         self.ids, self.lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
     def _pieces(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -100,15 +100,15 @@ class PieceEncoder:
         if not len(pieces):
             return np.zeros(0, np.uint32), per_text
         coded = pieces.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
         # Numbers of known pieces; the others come out as -1.
-        rank = np.fromiter(map(self.known.get, distinct, repeat(-1)), np.int64, len(distinct))
+        rank = pc.fill_null(pc.index_in(coded.dictionary, value_set=self.known), -1).to_numpy().astype(np.int64)
         new = np.flatnonzero(rank < 0)
-        order, new_ids, new_lengths = self._encode_pieces(coded.dictionary.take(pa.array(new)))
+        pieces = coded.dictionary.take(pa.array(new))
+        order, new_ids, new_lengths = self._encode_pieces(pieces)
         rank[new[order]] = np.arange(len(self.known), len(self.known) + len(new))
         ids, lengths = np.concatenate([self.ids, new_ids]), np.concatenate([self.lengths, new_lengths])
-        if len(lengths) <= MOST_PIECES:
-            self.known.update((distinct[k], n) for k, n in zip(new.tolist(), rank[new].tolist()))
+        if self.cuttable and len(lengths) <= MOST_PIECES:
+            self.known = pa.concat_arrays([self.known, pieces.take(pa.array(order))])
             self.ids, self.lengths = ids, lengths
 
         codes = rank[coded.indices.to_numpy(zero_copy_only=False)]
