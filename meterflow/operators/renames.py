@@ -41,10 +41,10 @@ def first_names(renames: DataFrame) -> DataFrame:
     return ended.groupBy("new_name").agg(F.collect_set(F.struct("from_date", "first_name")).alias("changes"))
 
 
-def with_first_name(readings: DataFrame, renames: DataFrame) -> DataFrame:
+def with_first_name(readings: DataFrame, renames: DataFrame, time: str | Column = TS) -> DataFrame:
     """Add ``first_name``: the name that a reading's own name had replaced by the reading's date."""
     names = first_names(renames).withColumnRenamed("new_name", NAME)
-    change = _latest_before("changes", F.date_add(reading_date(TS), 1))
+    change = _latest_before("changes", F.date_add(reading_date(time), 1))
     return readings.join(names, NAME, "left").withColumn("first_name", F.coalesce(change["first_name"], NAME)).drop("changes")
 
 

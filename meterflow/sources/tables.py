@@ -199,6 +199,26 @@ def scan_usage_version(spark: SparkSession, table: str = VERSIONS_TABLE, version
     return scan(spark, table).where(F.col("version") == F.lit(version or latest_usage_version(spark, table))).select(*USAGE_COLUMNS)
 
 
+def drop_from_usage_versions(figures: DataFrame, table: str = VERSIONS_TABLE) -> None:
+    """Remove the figures of the given (appliance_name, year_month) from every stored version and its files.
+
+    Versions without such figures are left alone.
+    """
+    spark = figures.sparkSession
+    keys = [schema.NAME, "year_month"]
+    spark.catalog.refreshTable(table)
+    versions = spark.table(table)
+    held = versions.join(figures, keys, "left_semi").select("version").distinct().collect()
+    for (version,) in held:
+        kept = versions.where(F.col("version") == version).join(figures, keys, "left_anti").select(schema.NAME, "year_month", "continuous_usage")
+        # Pinned, since a version cannot be read and overwritten at once.
+        spark.sql(
+            f"INSERT OVERWRITE {table} PARTITION (version = {version}) ({', '.join(kept.columns)}) SELECT * FROM {{kept}}",
+            kept=kept.checkpoint(),
+        )
+    spark.catalog.refreshTable(table)
+
+
 def rewrite_table(rows: DataFrame, table: str, path: str) -> None:
     """Write ``rows`` to the new folder ``path`` and switch an unpartitioned table to it.
 

@@ -4,12 +4,13 @@ import glob
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterflow import schema
 from meterflow.operators import continuity
 from meterflow.plans import database, erasure, ingest
 from meterflow.sources import jdbc, tables
-from tests.helpers import day, readings_df, rows_of
+from tests.helpers import day, readings_df, rows_of, ts
 
 APPLIANCES = "appliance_name string, household_id long"
 ROWS = [(1, "Fridge", 5, "2024-01-01 00:00:00"), (1, "Fridge", 5, "2024-01-01 00:00:00"), (2, "Cold", 5, "2024-02-02 00:00:00"),
@@ -33,6 +34,44 @@ def test_erased_rows_leave_table_files_and_usage(spark, scratch_dir):
     assert rows_of(tables.scan_usage(spark, usage)) == rows_of(continuity.monthly_continuous_usage(spark.table(readings)))
 
 
+def test_erasure_reaches_quarantine_versions_and_other_tables(spark, scratch_dir):
+    tag = scratch_dir.rpartition("-")[2].lower()
+    readings, usage, versions = f"bronze.fr_{tag}", f"silver.fu_{tag}", f"silver.fv_{tag}"
+    quarantine, hourly = f"bronze.fq_{tag}", f"bronze.fh_{tag}"
+    tables.ensure_readings_table(spark, readings, f"{scratch_dir}/r")
+    ingest.ensure_ingest_tables(spark, f"bronze.fl_{tag}", quarantine, {"quarantine": f"{scratch_dir}/q"})
+    tables.append_readings(readings_df(spark, ROWS), readings)
+    spark.sql(f"CREATE TABLE {hourly} ({ingest.HOURLY_DDL}) USING parquet PARTITIONED BY (run) LOCATION '{scratch_dir}/h'")
+    ingest.hourly_partials(spark.table(readings)).withColumn("run", F.lit("a")).write.insertInto(hourly)
+    # Made up for the test: a name with blanks past its limit, times that are missing or no times, no name.
+    longest = "x" * schema.MAX_NAME_LENGTH
+    sent = [("Fridge", None), ("Cold", "2024-01-31 10:00:00"), ("Cold", "soon"), ("Lamp", "soon"), (None, None), (longest + "  ", None)]
+    spark.createDataFrame(
+        [(1, ts("2024-02-03 00:00:00"), name, 5, text, None, "a") for name, text in sent], ingest.QUARANTINE_DDL
+    ).write.insertInto(quarantine)
+    for only in ("appliance_name = 'Fridge'", "true"):
+        tables.add_usage_version(continuity.monthly_continuous_usage(spark.table(readings).where(only)), versions, f"{scratch_dir}/v")
+
+    appliances = spark.createDataFrame([("Fridge", 1), (longest, 1), ("Cold", 2), ("Lamp", 2)], APPLIANCES)
+    renames = spark.createDataFrame([("Fridge", "Cold", day("2024-02-01"))], "old_name string, new_name string, from_date date")
+    asked = spark.createDataFrame([(1,)], "household_id long")
+    for _ in range(2):
+        erasure.erase_households(
+            spark, asked, appliances, renames, readings, usage, None, quarantine, versions, {hourly: "hour_start"}
+        )
+    assert rows_of(spark.table(quarantine), "appliance_name", "recorded_at_timestamp") == [
+        ("Cold", "2024-01-31 10:00:00"), ("Lamp", "soon"), (None, None)
+    ]
+    assert rows_of(spark.table(hourly), "appliance_name", "run") == [("Cold", "a"), ("Lamp", "a"), ("stray", "a")]
+    left = [("Cold", "2024-01"), ("Lamp", "2024-01"), ("stray", "2024-01")]
+    assert tables.scan_usage_version(spark, versions, 1).count() == 0
+    for version in (2, 3, 4):
+        assert rows_of(tables.scan_usage_version(spark, versions, version), "appliance_name", "year_month") == left
+    for folder, names in (("q", {"Cold", "Lamp", None}), ("v", {"Cold", "Lamp", "stray"}), ("h", {"Cold", "Lamp", "stray"})):
+        files = spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch_dir}/{folder}")
+        assert {r["appliance_name"] for r in files.collect()} == names
+
+
 @pytest.fixture
 def derby(spark):
     url, props = f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
@@ -78,3 +117,21 @@ def test_rounds_on_a_database_take_up_where_they_broke_off(spark, scratch_dir, m
     published = spark.read.jdbc(url, "monthly", properties=props).select("appliance_name", "year_month", "continuous_usage")
     assert rows_of(published) == rows_of(continuity.monthly_continuous_usage(want))
     assert jdbc.read_bounds(spark, url, "readings", props) == (-3, 23)
+
+
+def test_published_usage_stays_whole_when_its_replacement_breaks_off(spark, derby):
+    url, props, _ = derby
+    first = spark.createDataFrame([("Küche ", "2024-01", 5), ("b", "2024-02", None)], schema.USAGE)
+    second = spark.createDataFrame([("b", "2024-02", 10)], schema.USAGE)
+
+    def published():
+        return rows_of(spark.read.jdbc(url, "monthly", properties=props))
+
+    jdbc.replace_usage(first, url, "monthly", props)
+    assert published() == rows_of(first)
+    with pytest.raises(Exception, match="NO_SUCH_TABLE"):
+        jdbc.run_in_transaction(spark, url, ["DELETE FROM monthly", "DELETE FROM no_such_table"], props)
+    assert published() == rows_of(first)
+    for usage in (second, second.limit(0), first):
+        jdbc.replace_usage(usage, url, "monthly", props)
+        assert published() == rows_of(usage)
