@@ -48,13 +48,16 @@ def match_names(typed: DataFrame, registered: DataFrame, max_edits: int = MAX_ED
     )
 
     def forms(names: DataFrame, column: str) -> DataFrame:
-        return names.select(column, F.explode(shortened(F.col(column), max_edits)).alias("_text")).select(
+        # Names are few bytes but much work, so they are spread over all cores first.
+        spread = names.repartition(names.sparkSession.sparkContext.defaultParallelism, column)
+        return spread.select(column, F.explode(shortened(F.col(column), max_edits)).alias("_text")).select(
             column, F.xxhash64("_text").alias("_form")
         )
 
     wanted = forms(typed.select("_typed").where("_typed is not null").distinct(), "_typed")
+    # Merged, since the shortened forms take hundreds of times the room of the names: too much to broadcast.
     near = (
-        wanted.join(forms(known, "_known"), "_form").select("_typed", "_known").distinct()
+        wanted.join(forms(known, "_known").hint("merge"), "_form").select("_typed", "_known").distinct()
         .withColumn("distance", F.levenshtein("_typed", "_known", max_edits)).where("distance >= 0")
         .join(known, "_known")
     )

@@ -43,3 +43,10 @@ def test_only_unregistered_names_are_matched(spark):
     appliances = spark.createDataFrame([("Lamp 1",), ("Lamp 2",)], "appliance_name string")
     got = rows_of(matching.match_typed_names(readouts, appliances))
     assert got == [("Lam 2", 1, 1, ["Lamp 2"]), ("lamp 1", 2, 0, ["Lamp 1"]), ("stove", 1, None, [])]
+
+
+def test_shortened_forms_are_never_broadcast(spark):
+    names = spark.sql("SELECT * FROM VALUES ('Lamp 1'), ('Lamp 2') AS t(name)")
+    plan = matching.match_names(names, names)._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "_form" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
