@@ -111,3 +111,10 @@ def test_batches_rejected_whole_and_replays_count_once(spark):
     assert [(r["batch_id"], r["appliance_name"]) for r in accepted] == [(1, "a")]
     held = sorted((r["appliance_name"], r["violation"]) for r in contract.quarantine_rows(df).collect())
     assert held == [("a", None), ("b", "watts_out_of_range")]
+
+
+def test_few_rows_are_numbered_in_few_partitions(spark):
+    rows = _incoming(spark, [VALID] * 5)
+    numbered, n = contract.number_rows(contract.to_bronze_values(rows), 3)
+    assert n == 5 and sorted(r["id"] for r in numbered.collect()) == [4, 5, 6, 7, 8]
+    assert numbered.rdd.getNumPartitions() == 1
