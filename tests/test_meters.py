@@ -25,6 +25,15 @@ def test_readouts_meet_the_readings_between_them(spark):
         assert [x and pytest.approx(x) for x in w[3:]] == list(g[3:])
 
 
+def test_misspelt_readouts_are_matched_without_broadcasting_forms(spark):
+    readouts = spark.sql("SELECT 1L readout_id, 'Lmap' appliance_name, DATE'2024-01-05' read_on, 1D counter_kwh")
+    appliances = spark.sql("SELECT 'Lamp' appliance_name")
+    renames = spark.createDataFrame([], "old_name string, new_name string, from_date date")
+    spans = meters.reconcile_counter_readouts(readouts, readings_df(spark, []), appliances, renames)
+    joins = [line for line in spans._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line and "_form" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_fleet_estimates_lie_close(spark, data_root, folder):
     rows = files.readings(spark, f"{data_root}/{folder}").collect()
