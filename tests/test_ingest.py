@@ -137,6 +137,20 @@ def test_compaction_keeps_every_row_in_fewer_files(spark, scratch_dir):
     assert spark.table(table).count() == 5
 
 
+def test_compaction_makes_as_many_files_as_the_size_needs(spark, scratch_dir):
+    table = f"bronze.merged_{scratch_dir.rpartition('-')[2].lower()}"
+    tables.ensure_readings_table(spark, table, f"{scratch_dir}/small")
+    rows = readings_df(spark, [(k, "a", k, "2024-01-01 00:00:00") for k in range(400)])
+    tables.append_readings(rows.repartition(9), table)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # a shuffle would then leave several files
+    try:
+        tables.compact_table(spark, table, f"{scratch_dir}/large")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(spark.table(table).inputFiles()) == 1
+    assert rows_of(spark.table(table)) == rows_of(rows)
+
+
 def test_conflicts_are_found_across_deliveries(spark, scratch_dir):
     table = f"bronze.conflict_{scratch_dir.rpartition('-')[2].lower()}"
     tables.ensure_readings_table(spark, table, f"{scratch_dir}/r")
