@@ -104,6 +104,6 @@ def erase_households(
         erased = with_first_name(readings, renames).join(names_of_households(households, appliances), "first_name", "left_semi")
         tables.drop_from_usage_versions(erased.select(NAME, year_month(TS).alias("year_month")).distinct().checkpoint(), versions_table)
     _keep_only(readings_to_keep(readings, *who), readings_table)
-    ingest.rebuild_monthly_usage(spark, readings_table, usage_table, hours_table=hours_table)
+    usage = ingest.rebuild_monthly_usage(spark, readings_table, usage_table, hours_table=hours_table)
     if versions_table:
-        ingest.rebuild_usage_version(spark, readings_table, versions_table)
+        tables.add_usage_version(usage, versions_table)

@@ -34,6 +34,22 @@ def test_erased_rows_leave_table_files_and_usage(spark, scratch_dir):
     assert rows_of(tables.scan_usage(spark, usage)) == rows_of(continuity.monthly_continuous_usage(spark.table(readings)))
 
 
+def test_usage_is_worked_out_once_for_table_and_version(spark, scratch_dir, monkeypatch):
+    tag = scratch_dir.rpartition("-")[2].lower()
+    readings, usage, versions = f"bronze.or_{tag}", f"silver.ou_{tag}", f"silver.ov_{tag}"
+    tables.ensure_readings_table(spark, readings, f"{scratch_dir}/r")
+    tables.append_readings(readings_df(spark, ROWS), readings)
+    tables.add_usage_version(continuity.monthly_continuous_usage(spark.table(readings)), versions, f"{scratch_dir}/v")
+    work_out, runs = continuity.monthly_continuous_usage, []
+    monkeypatch.setattr(continuity, "monthly_continuous_usage", lambda df: runs.append(1) or work_out(df))
+    appliances = spark.createDataFrame([("Fridge", 1), ("Lamp", 2)], APPLIANCES)
+    renames = spark.createDataFrame([], "old_name string, new_name string, from_date date")
+    asked = spark.createDataFrame([(1,)], "household_id long")
+    erasure.erase_households(spark, asked, appliances, renames, readings, usage, versions_table=versions)
+    assert len(runs) == 1
+    assert rows_of(tables.scan_usage_version(spark, versions)) == rows_of(work_out(spark.table(readings)))
+
+
 def test_erasure_reaches_quarantine_versions_and_other_tables(spark, scratch_dir):
     tag = scratch_dir.rpartition("-")[2].lower()
     readings, usage, versions = f"bronze.fr_{tag}", f"silver.fu_{tag}", f"silver.fv_{tag}"
