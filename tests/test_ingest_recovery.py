@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from meterflow import schema
 from meterflow.plans import ingest
+from meterflow.session import checkpoint_root
 from meterflow.sources import tables
 from tests.helpers import readings_df, ts
 
@@ -115,3 +116,13 @@ def test_release_that_broke_off_is_finished(spark, names, scratch_dir, monkeypat
     monkeypatch.undo()
     ingest.release_quarantined(spark, "next", f"{scratch_dir}/q2", **names)
     assert counts(stored(spark, names)) == {"old": 1, "a7": 3}
+
+
+def test_an_ingest_stores_its_pinned_rows_compressed(spark, names):
+    def stored_bytes():
+        root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(checkpoint_root(spark))
+        return root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(root).getLength()
+
+    before, n = stored_bytes(), 20_000
+    assert ingest.ingest_deliveries(delivery(spark, *range(n // 10), rows=10), "load", **names).count() == n
+    assert stored_bytes() - before < 60 * n
