@@ -1,5 +1,6 @@
 """Silence alerts of a delivery stream, also when it is stopped and started again."""
 
+import os
 import random
 from collections import defaultdict
 from datetime import timedelta
@@ -53,3 +54,22 @@ def test_alerts_equal_brute_force_across_restarts(spark, scratch_dir):
         times = sorted(signs[name])
         want += [(name, t) for t, following in zip(times, [*times[1:], None]) if (following or time + DAY) - t > DAY and time - t > DAY]
     assert rows_of(silence.silence_alerts(spark, f"{scratch_dir}/alerts")) == sorted(want) and len(want) > 4
+
+
+def test_a_session_with_many_shuffle_partitions_keeps_the_state_in_few(spark, scratch_dir):
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.createDataFrame([("a", ts("2024-03-01 00:00:00"))], silence.SIGNS).write.parquet(f"{scratch_dir}/watched")
+    spark.createDataFrame([(1, ts("2024-03-05 00:00:00"), "b", 1, None)], schema.INCOMING).write.parquet(f"{scratch_dir}/landing")
+    spark.conf.set(key, "100")
+    try:
+        silence.start_silence_alerts(
+            stream.read_deliveries(spark, f"{scratch_dir}/landing"), f"{scratch_dir}/watched", f"{scratch_dir}/alerts",
+            f"{scratch_dir}/checkpoint", trigger={"availableNow": True},
+        ).awaitTermination()
+        assert spark.conf.get(key) == "100"
+    finally:
+        spark.conf.set(key, before)
+    partitions = [p for p in os.listdir(f"{scratch_dir}/checkpoint/state/0") if p.isdigit()]
+    assert 0 < len(partitions) <= 4 * spark.sparkContext.defaultParallelism
+    assert rows_of(silence.silence_alerts(spark, f"{scratch_dir}/alerts")) == [("a", ts("2024-03-01 00:00:00"))]
